@@ -4,8 +4,8 @@ A full refresh reads each raw feed once, keeps the narrowed events and the
 latest snapshots it reuses, writes the three tables in parallel tasks, and
 only then moves the catalog to them. Each refresh writes into a run folder of
 its own; a rerun with the same run id skips tables whose write already
-committed and rewrites any table that stopped part way, so a stopped refresh
-resumes without leaving a table empty, partial or doubled.
+committed and writes a new version of any table that stopped part way, so a
+stopped refresh resumes without leaving a table empty, partial or doubled.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediamart.plans import star
-from mediamart.sources.sinks import committed, new_run_folder, register_table, write_parquet_overwrite
+from mediamart.sources.sinks import new_run_folder, register_table, write_parquet_overwrite
+from mediamart.sources.versioned import VersionedTable
 from mediamart.sources.tables import read_table
 
 STAR_TABLES = ("dim_media", "dim_visitor", "fact_media_engagement")
@@ -61,12 +62,14 @@ def refresh(
     database: str | None = None,
     stop_after: int | None = None,
 ) -> RefreshResult:
-    """Rebuild the star schema from the whole raw zone into `out_root/run_id`.
-
-    Tables whose folder already holds a committed write for this run are kept,
-    so rerunning a stopped refresh with its run id finishes the missing tables.
-    With `database`, the tables are registered for SQL after all writes commit.
-    `stop_after` stops after that many tables, as an interrupted run would.
+    """Rebuild the star schema from the whole raw zone into `out_root/run=<run_id>`.
+
+    Each table is a versioned folder. A table that already has a committed
+    version for this run is kept, so rerunning a stopped refresh with its run id
+    finishes only the missing tables; a write that stopped part way is never
+    committed, never read, and is superseded by a new version. With `database`,
+    the tables are registered for SQL after all writes commit. `stop_after`
+    stops after that many tables, as an interrupted run would.
     """
     run = run_id or uuid.uuid4().hex[:12]
     folder = f"{out_root.rstrip('/')}/run={run}"
@@ -74,17 +77,19 @@ def refresh(
     locations: dict[str, str] = {}
     skipped: list[str] = []
     for i, name in enumerate(STAR_TABLES):
-        path = f"{folder}/{name}"
-        locations[name] = path
-        if stop_after is not None and i >= stop_after:
-            continue
-        if committed(spark, path):
+        table = VersionedTable(spark, f"{folder}/{name}")
+        path = table.current_path()
+        if path is not None:
             skipped.append(name)
+        elif stop_after is not None and i >= stop_after:
             continue
-        write_parquet_overwrite(tables[name], path)
-    if stop_after is not None and stop_after < len(STAR_TABLES):
-        return RefreshResult(folder, locations, _counts(spark, {}), spark.createDataFrame([], "check string"), skipped)
+        else:
+            path = table.write(tables[name])
+        locations[name] = path
     written = {name: spark.read.parquet(path) for name, path in locations.items()}
+    if len(written) < len(STAR_TABLES):
+        empty = spark.createDataFrame([], "check string, violations bigint")
+        return RefreshResult(folder, locations, _counts(spark, written), empty, skipped)
     if database:
         for name, path in locations.items():
             register_table(spark, database, name, path)
@@ -175,14 +180,13 @@ def full_refresh(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def resume_refresh_after_stop(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Stop a refresh after its first table, leave the next one half written, then rerun it."""
+    """Stop a refresh after its first table with the second one half written, then rerun it."""
     out = new_run_folder(spark, "refresh")
     run = "resume"
     refresh(spark, raw_root, out, run_id=run, stop_after=1)
-    # An interrupted write leaves files without the commit marker.
-    partial = f"{out}/run={run}/dim_visitor"
-    star_tables(spark, raw_root)["dim_visitor"].limit(1).write.mode("overwrite").parquet(partial)
-    spark.sparkContext._jsc.hadoopConfiguration()
+    # A write that stops part way leaves files but no commit marker.
+    partial = VersionedTable(spark, f"{out}/run={run}/dim_visitor").path_of(1)
+    star_tables(spark, raw_root)["dim_visitor"].limit(1).write.parquet(partial)
     _drop_marker(spark, partial)
     return refresh(spark, raw_root, out, run_id=run).counts
 
