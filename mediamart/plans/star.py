@@ -59,15 +59,20 @@ def dim_media(metadata: DataFrame, stats: DataFrame, latest_metadata_only: bool
     metadata snapshot. Counters are cast to 32-bit ints, null when out of range.
     """
     meta = latest_metadata(metadata).drop("snapshot_ts") if latest_metadata_only else metadata
-    best = best_assets(explode_assets(meta)).select(
+    return dimension_rows(best_assets(explode_assets(meta)), latest_stats(stats))
+
+
+def dimension_rows(best: DataFrame, current: DataFrame) -> DataFrame:
+    """Join best-asset rows (one per hashed_id) to latest-stats rows (one per key) into
+    dimension rows; a video missing from either side is left out."""
+    described = best.select(
         F.col("hashed_id").alias("media_id"),
         F.col("name").alias("title"),
         F.col("asset_url").alias("url"),
         F.col("project_name").alias("channel"),
         F.col("created").alias("created_at"),
     )
-    current = latest_stats(stats)
-    return best.join(current, "media_id", "inner").select(
+    return described.join(current, "media_id", "inner").select(
         "media_id",
         "title",
         "url",
