@@ -108,6 +108,14 @@ def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# Reference SQL (DuckDB): the row count each star-schema table must have.
+STAR_TABLE_COUNTS_SQL = f"""
+SELECT 'dim_media' AS table_name, count(*) AS row_count FROM ({star.DIM_MEDIA_SQL})
+UNION ALL SELECT 'dim_visitor', count(*) FROM ({star.DIM_VISITOR_SQL})
+UNION ALL SELECT 'fact_media_engagement', count(*) FROM ({star.FACT_MEDIA_ENGAGEMENT_SQL})
+"""
+
+
 # Jobs of (spark, raw_root): each writes under a fresh run folder of the shared
 # work root and returns what it wrote, read back.
 

@@ -17,12 +17,11 @@ TABLES = (
     "api_replies",
     "event_pages",
     "events",
-    "part",
-    "lineitem",
 )
 
 
 def duck(raw_root: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with each raw table as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
@@ -32,36 +31,50 @@ def duck(raw_root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, places: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+def _norm(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+def _sort_key(row):
+    out = []
+    for x in row:
+        if isinstance(x, float):
+            x = round(x, 3)
+        out.append((x is None, type(x).__name__, x if x is not None else 0))
+    return tuple(out)
 
 
-def rows_of_spark(df: DataFrame, places: int = 6) -> list[tuple]:
-    return sorted((tuple(_norm(v, places) for v in r) for r in df.collect()), key=_key)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
-def rows_of_sql(con, sql: str, places: int = 6) -> list[tuple]:
-    return sorted((tuple(_norm(v, places) for v in r) for r in con.sql(sql).fetchall()), key=_key)
+def rows_of_spark(df: DataFrame) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_sort_key)
+
+
+def rows_of_sql(con, sql: str) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()), key=_sort_key)
+
+
+def same_rows(a: list[tuple], b: list[tuple]) -> bool:
+    """Equal multisets of rows, floats compared with a tight tolerance."""
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
 
 
 def diff(spark_rows: list[tuple], sql_rows: list[tuple], limit: int = 5) -> str:
     a, b = set(spark_rows), set(sql_rows)
-    only_spark = sorted(a - b, key=_key)[:limit]
-    only_sql = sorted(b - a, key=_key)[:limit]
+    only_spark = sorted(a - b, key=_sort_key)[:limit]
+    only_sql = sorted(b - a, key=_sort_key)[:limit]
     return f"spark={len(spark_rows)} sql={len(sql_rows)} only_spark={only_spark} only_sql={only_sql}"
