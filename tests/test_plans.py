@@ -37,9 +37,8 @@ def test_latest_pick_is_limited_before_the_shuffle(spark):
 
 
 def test_filters_reach_the_scan(spark):
-    df = events.completion_rate_per_media(spark, data_dir("sf0.001"))
-    p = plan(df)
-    assert "PushedFilters: [IsNotNull(media_id)" in p or "IsNotNull(media_id)" in p, p
+    p = plan(events.orphan_media_events(spark, data_dir("sf0.001")))
+    assert "PushedFilters: [IsNotNull(media_id)]" in p, p
 
 
 def test_dim_visitor_reads_four_columns(spark):
