@@ -12,13 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from mediamart.functions.columns import utc_date, utc_second
 from mediamart.functions.replies import is_accepted_reply, page_stop_reason, parsed_body, reply_reason
 from mediamart.schemas import EVENT_OBJECT
 from mediamart.sources.sinks import new_run_folder
-from mediamart.sources.tables import read_table
+from mediamart.sources.tables import read_table, scan_json_batches, scan_json_snapshots
 
 EVENTS_PER_RUN = 100
 
@@ -134,8 +134,8 @@ def landed_payloads(accepted: DataFrame) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Read back landed payloads, one folder per feed and fetch day."""
-    return spark.read.schema(LANDED_SCHEMA).json(raw_root)
+    """Read back landed payloads, one folder per feed and fetch day, with each row's file."""
+    return scan_json_snapshots(spark, raw_root, StructType.fromDDL(LANDED_SCHEMA))
 
 
 def land_snapshots(accepted: DataFrame, raw_root: str) -> int:
@@ -169,6 +169,13 @@ def land_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, raw).select("feed", "media_id", "snapshot_ts", "ingest_date", "payload")
 
 
+def landed_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
+    """Land accepted replies and list each landed payload with the file it was read from."""
+    raw = f"{new_run_folder(spark, 'raw')}/snapshots"
+    land_snapshots(accept_replies(_replies(spark, root)), raw)
+    return read_landed(spark, raw).select("feed", "media_id", "snapshot_ts", "source_file")
+
+
 def ingest_api_replies(spark: SparkSession, root: str) -> DataFrame:
     """Land accepted replies (twice, to show a rerun adds nothing), record rejects,
     and return the landed rows."""
@@ -248,7 +255,7 @@ def ingest_event_pages(spark: SparkSession, root: str) -> DataFrame:
     schema = "run_id string, page int, pos int, " + ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in EVENT_OBJECT.fields
     ) + ", source_file string"
-    return spark.read.schema(schema).json(folder).select(*PAGE_EVENT_COLUMNS)
+    return scan_json_batches(spark, folder, StructType.fromDDL(schema)).select(*PAGE_EVENT_COLUMNS)
 
 
 def paging_run_health(spark: SparkSession, root: str, n: int = EVENTS_PER_RUN) -> DataFrame:

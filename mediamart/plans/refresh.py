@@ -163,6 +163,11 @@ def build_fact_media_engagement_deduped(spark: SparkSession, raw_root: str) -> D
     return write_table(spark, _fact(spark, raw_root, dedupe=True), path)
 
 
+def daily_event_engagement(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Event rows and mean watched fraction per video, visitor and written day."""
+    return star.daily_event_engagement(read_table(spark, raw_root, "play_events"))
+
+
 def media_summary_report(spark: SparkSession, raw_root: str) -> DataFrame:
     """Per video viewers and mean daily watched fraction, from the fact."""
     return star.media_summary(_fact(spark, raw_root, dedupe=False))

@@ -264,6 +264,12 @@ _DEDUPED_EVENTS = f"""(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY
     ORDER BY {time_sql('source_file')} DESC NULLS LAST, source_file DESC) AS rn FROM play_events) WHERE rn = 1)"""
 
 FACT_MEDIA_ENGAGEMENT_SQL = _fact_sql("play_events")
+
+DAILY_EVENT_ENGAGEMENT_SQL = f"""
+SELECT media_id, visitor_key AS visitor_id, {date_sql('received_at')} AS date,
+       count(*) AS play_count, avg(percent_viewed) AS watched_percent_event
+FROM play_events GROUP BY 1, 2, 3
+"""
 FACT_MEDIA_ENGAGEMENT_DEDUPED_SQL = _fact_sql(_DEDUPED_EVENTS)
 
 MEDIA_SUMMARY_SQL = f"""
