@@ -33,7 +33,8 @@ from mediamart.plans.sql_parts import (
     latest_sql,
     time_sql,
 )
-from mediamart.sources.sinks import new_run_folder, write_parquet_overwrite
+from mediamart.sources.sinks import new_run_folder
+from mediamart.sources.versioned import replace_table
 from mediamart.sources.tables import read_table
 
 
@@ -83,8 +84,7 @@ def split_bad_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
     """Write the quarantined events to their own table and return it."""
     _, bad = split_bad_events(_events(spark, root))
-    path = f"{new_run_folder(spark, 'quarantine')}/quarantined_events"
-    write_parquet_overwrite(bad, path)
+    path = replace_table(bad, f"{new_run_folder(spark, 'quarantine')}/quarantined_events")
     return spark.read.parquet(path)
 
 

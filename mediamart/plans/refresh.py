@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediamart.plans import star
-from mediamart.sources.sinks import new_run_folder, register_table, write_parquet_overwrite
-from mediamart.sources.versioned import VersionedTable
+from mediamart.sources.sinks import new_run_folder, register_table
+from mediamart.sources.versioned import VersionedTable, replace_table
 from mediamart.sources.tables import read_table
 
 STAR_TABLES = ("dim_media", "dim_visitor", "fact_media_engagement")
@@ -37,10 +37,9 @@ def star_tables(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
     }
 
 
-def write_table(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at `path` and return it as read back."""
-    write_parquet_overwrite(df, path, partition_by=partition_by)
-    return spark.read.parquet(path)
+def write_table(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace the table at `root` and return the new version as read back."""
+    return spark.read.parquet(replace_table(df, root, partition_by=partition_by))
 
 
 @dataclass
@@ -229,9 +228,8 @@ def register_analytics_tables(spark: SparkSession, raw_root: str, database: str
 
 def write_fact_partitioned_by_date(spark: SparkSession, raw_root: str) -> DataFrame:
     """Write the fact partitioned by event day, register it, and read it back through SQL."""
-    path = f"{new_run_folder(spark, 'fact_by_date')}/fact_media_engagement"
-    write_parquet_overwrite(_fact(spark, raw_root, dedupe=False), path, partition_by=["date"])
-    register_table(spark, "mediamart_by_date", "fact_media_engagement", path)
-    spark.sql("MSCK REPAIR TABLE `mediamart_by_date`.`fact_media_engagement`")
+    root = f"{new_run_folder(spark, 'fact_by_date')}/fact_media_engagement"
+    path = replace_table(_fact(spark, raw_root, dedupe=False), root, partition_by=["date"])
+    register_table(spark, "mediamart_by_date", "fact_media_engagement", path, partitioned_by=["date"])
     back = spark.table("`mediamart_by_date`.`fact_media_engagement`")
     return back.select(*star.FACT_COLUMNS)

@@ -1,9 +1,8 @@
-"""Writers and catalog registration for the processed zone.
+"""Shared folders, commit markers and catalog registration for the processed zone.
 
-Tables are written in parallel by default; one output file only on request.
-Published tables are versioned: each refresh writes a new folder and the
-catalog entry moves to it only after the write has committed, so a reader
-never sees a half-written table.
+Tables themselves are written as committed versions (`mediamart.sources.versioned`);
+a catalog entry moves to a version only after its write has committed, so a
+reader never sees a half-written table.
 """
 
 from __future__ import annotations
@@ -33,20 +32,6 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def write_parquet_overwrite(
-    df: DataFrame,
-    path: str,
-    single_file: bool = False,
-    partition_by: list[str] | None = None,
-) -> None:
-    """Replace the table at `path` with the rows of `df` as Parquet."""
-    out = df.repartition(1) if single_file else df
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to `path` finished and left its success marker."""
     jvm = spark.sparkContext._jvm
@@ -62,13 +47,32 @@ def quote_name(name: str) -> str:
     return f"`{name}`"
 
 
-def register_table(spark: SparkSession, database: str, table: str, path: str, fmt: str = "parquet") -> str:
-    """Create or replace a catalog table over a written folder; returns its qualified name."""
+def register_table(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    path: str,
+    fmt: str = "parquet",
+    partitioned_by: list[str] | None = None,
+) -> str:
+    """Create or replace a catalog table over a written folder; returns its qualified name.
+
+    Dropping an entry over an external location leaves its files alone. A
+    partitioned table has its partitions recovered from the folder, so new
+    partitions are visible to SQL readers at once.
+    """
     db, tb = quote_name(database), quote_name(table)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     spark.sql(f"DROP TABLE IF EXISTS {db}.{tb}")
     location = path.replace("'", "\\'")
-    spark.sql(f"CREATE TABLE {db}.{tb} USING {fmt} LOCATION '{location}'")
+    columns = parts = ""
+    if partitioned_by:
+        schema = spark.read.format(fmt).load(path).schema
+        columns = " (" + ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
+        parts = f" PARTITIONED BY ({', '.join(quote_name(c) for c in partitioned_by)})"
+    spark.sql(f"CREATE TABLE {db}.{tb}{columns} USING {fmt}{parts} LOCATION '{location}'")
+    if partitioned_by:
+        spark.sql(f"MSCK REPAIR TABLE {db}.{tb}")
     return f"{db}.{tb}"
 
 

@@ -76,3 +76,27 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
+
+
+def replace_table(
+    df: DataFrame,
+    root: str,
+    single_file: bool = False,
+    partition_by: list[str] | None = None,
+) -> str:
+    """Replace the table at `root` with the rows of `df`; returns the new version's folder.
+
+    The rows are written in parallel tasks (one file only when asked) as the
+    next version, which readers see once it has committed. Earlier versions
+    are left in place for readers still on them.
+    """
+    out = df.repartition(1) if single_file else df
+    return VersionedTable(df.sparkSession, root).write(out, partition_by=partition_by)
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The newest committed version of the table at `root`."""
+    df = VersionedTable(spark, root).read()
+    if df is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    return df
