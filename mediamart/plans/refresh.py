@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mediamart.operators.feeds import latest_event_copies
 from mediamart.plans import star
 from mediamart.sources.sinks import new_run_folder, register_table
 from mediamart.sources.versioned import VersionedTable, replace_table
@@ -168,13 +169,19 @@ def daily_event_engagement(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def media_summary_report(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Per video viewers and mean daily watched fraction, from the fact."""
-    return star.media_summary(_fact(spark, raw_root, dedupe=False))
+    """Per video viewers and mean daily watched fraction, from the fact's rows.
+
+    The report reads only the fact's event columns, and the fact's left joins
+    match at most one row per video, so the rows come straight from the daily
+    aggregate without the joins.
+    """
+    return star.media_summary(star.daily_event_engagement(read_table(spark, raw_root, "play_events")))
 
 
 def media_summary_deduped(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The per-video report over the deduplicated fact."""
-    return star.media_summary(_fact(spark, raw_root, dedupe=True))
+    """The per-video report over the deduplicated fact's rows."""
+    events = latest_event_copies(read_table(spark, raw_root, "play_events"))
+    return star.media_summary(star.daily_event_engagement(events))
 
 
 def validate_star_schema(spark: SparkSession, raw_root: str) -> DataFrame:

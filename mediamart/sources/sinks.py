@@ -8,6 +8,7 @@ reader never sees a half-written table.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,17 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`, for checkpoints
-    and job output written under fresh run folders."""
+    and job output written under fresh run folders.
+
+    A cluster session must name one. A local session without one (a single
+    machine, as in tests) gets a scratch folder of its own.
+    """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="mediamart-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
