@@ -2,78 +2,108 @@
 
 A landing job keeps a reply only when its status is 200 and its body is a
 complete JSON value that is not empty or false. The checks run on executors,
-one reply at a time, so one bad reply never affects another.
+one reply at a time, so one bad reply never affects another. The body is
+parsed once per row into a variant, bound with a one-element `transform`, so
+the rules that read its kind and canonical text never parse it again, even
+after the optimizer inlines them into a filter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON scalar written alone: a number, true, false or null.
 _JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
+_NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _let(value: Column, body) -> Column:
+    """Evaluate `value` once per row and pass it to `body`, however often `body` uses it."""
+    return F.transform(F.array(value), body).getItem(0)
 
 
-def parsed_body(body: Column | str) -> Column:
-    """The body as a variant; null when it is not complete JSON."""
-    b = _col(body)
-    trimmed = F.trim(b)
-    v = F.try_parse_json(b)
-    kind = F.schema_of_variant(v)
-    # The variant parser stops after the first value, so also require that the
-    # text ends where that value ends.
-    complete = (
-        F.when(kind.startswith("OBJECT"), trimmed.endswith("}"))
-        .when(kind.startswith("ARRAY"), trimmed.endswith("]"))
-        .when(kind == F.lit("STRING"), trimmed.endswith('"'))
-        .otherwise(trimmed.rlike(_JSON_SCALAR))
+def judged_body(body: Column | str) -> Column:
+    """struct(json, kind, text): the body as a variant (null unless it is complete JSON),
+    its variant type and its canonical JSON text, from a single parse."""
+    b = F.col(body) if isinstance(body, str) else body
+
+    def parsed(raw: Column) -> Column:
+        return F.struct(raw.alias("raw"), F.schema_of_variant(raw).alias("kind"), F.trim(b).alias("trimmed"))
+
+    def checked(x: Column) -> Column:
+        kind, trimmed = x.getField("kind"), x.getField("trimmed")
+        # The variant parser stops after the first value, so also require that
+        # the text ends where that value ends.
+        complete = (
+            F.when(kind.startswith("OBJECT"), trimmed.endswith("}"))
+            .when(kind.startswith("ARRAY"), trimmed.endswith("]"))
+            .when(kind == F.lit("STRING"), trimmed.endswith('"'))
+            .otherwise(trimmed.rlike(_JSON_SCALAR))
+        )
+        return _let(
+            F.struct(F.when(complete, x.getField("raw")).alias("json"), F.when(complete, kind).alias("kind")),
+            lambda y: F.struct(y.getField("json").alias("json"), y.getField("kind").alias("kind"),
+                               F.to_json(y.getField("json")).alias("text")),
+        )
+
+    return _let(_let(F.try_parse_json(b), parsed), checked)
+
+
+def with_parsed_body(df: DataFrame, body: str = "body") -> DataFrame:
+    """Add `_json`, `_kind` and `_text` from one parse of the body."""
+    return (
+        df.withColumn("_judged", judged_body(body))
+        .withColumn("_json", F.col("_judged.json"))
+        .withColumn("_kind", F.col("_judged.kind"))
+        .withColumn("_text", F.col("_judged.text"))
+        .drop("_judged")
     )
-    return F.when(complete, v)
 
 
-def is_empty_payload(v: Column) -> Column:
+def _empty_payload(j: Column) -> Column:
     """True for {}, [], null, false, numeric zero and the empty string."""
-    kind = F.schema_of_variant(v)
-    text = F.to_json(v)
-    numeric = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+    kind, text, v = j.getField("kind"), j.getField("text"), j.getField("json")
+    numeric = kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
     return (
         F.is_variant_null(v)
-        | (text == F.lit("{}"))
-        | (text == F.lit("[]"))
-        | (text == F.lit("false"))
-        | (text == F.lit('""'))
+        | text.isin("{}", "[]", "false", '""')
         | (numeric & (F.try_variant_get(v, "$", "double") == F.lit(0.0)))
     )
 
 
 def reply_reason(status: Column | str, body: Column | str) -> Column:
     """Why a reply is rejected, by the first rule that applies; null when it is kept."""
-    s, b = _col(status), _col(body)
-    v = parsed_body(b)
-    return (
-        F.when(s.isNull() | (s != F.lit(200)), F.lit("http_status"))
+    s = F.col(status) if isinstance(status, str) else status
+    b = F.col(body) if isinstance(body, str) else body
+    return _let(
+        judged_body(b),
+        lambda j: F.when(s.isNull() | (s != F.lit(200)), F.lit("http_status"))
         .when(b.isNull() | (F.trim(b) == F.lit("")), F.lit("no_body"))
-        .when(v.isNull(), F.lit("malformed_json"))
-        .when(is_empty_payload(v), F.lit("empty_payload"))
+        .when(j.getField("json").isNull(), F.lit("malformed_json"))
+        .when(_empty_payload(j), F.lit("empty_payload")),
     )
 
 
-def is_accepted_reply(status: Column | str, body: Column | str) -> Column:
-    """True when a landing job would keep the reply."""
-    return reply_reason(status, body).isNull()
+def with_reply_reason(df: DataFrame, status: str = "status", body: str = "body") -> DataFrame:
+    """Add `reason`: why a reply is rejected, by the first rule that applies; null when kept."""
+    return df.withColumn("reason", reply_reason(status, body))
 
 
 def page_stop_reason(status: Column | str, body: Column | str) -> Column:
     """Why a fetched event page ends paging; null when paging goes on past it."""
-    s, b = _col(status), _col(body)
-    v = parsed_body(b)
-    kind = F.schema_of_variant(v)
-    return (
-        F.when(s.isNull() | (s != F.lit(200)), F.lit("http_status"))
-        .when(v.isNull() | ~F.coalesce(kind.startswith("ARRAY"), F.lit(False)), F.lit("malformed_body"))
-        .when(F.to_json(v) == F.lit("[]"), F.lit("empty_page"))
+    s = F.col(status) if isinstance(status, str) else status
+    return _let(
+        judged_body(body),
+        lambda j: F.when(s.isNull() | (s != F.lit(200)), F.lit("http_status"))
+        .when(
+            j.getField("json").isNull() | ~F.coalesce(j.getField("kind").startswith("ARRAY"), F.lit(False)),
+            F.lit("malformed_body"),
+        )
+        .when(j.getField("text") == F.lit("[]"), F.lit("empty_page")),
     )
+
+
+def with_page_stop_reason(df: DataFrame, status: str = "status", body: str = "body") -> DataFrame:
+    """Add `stop_reason`: why a fetched event page ends paging; null when paging goes on."""
+    return df.withColumn("stop_reason", page_stop_reason(status, body))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from mediamart.functions.columns import utc_date, utc_second
-from mediamart.functions.replies import is_accepted_reply, page_stop_reason, parsed_body, reply_reason
+from mediamart.functions.replies import with_page_stop_reason, with_parsed_body, with_reply_reason
 from mediamart.schemas import EVENT_OBJECT
 from mediamart.sources.sinks import new_run_folder
 from mediamart.sources.tables import read_table, scan_json_batches, scan_json_snapshots
@@ -50,12 +50,13 @@ def _replies(spark: SparkSession, root: str) -> DataFrame:
 
 def accept_replies(replies: DataFrame) -> DataFrame:
     """Replies a landing job keeps: status 200 and a complete, non-empty JSON body."""
-    return replies.filter(is_accepted_reply("status", "body"))
+    judged = with_reply_reason(replies)
+    return judged.filter(F.col("reason").isNull()).select(*replies.columns)
 
 
 def rejected_replies(replies: DataFrame) -> DataFrame:
     """Every rejected reply with the first reason that applies."""
-    return replies.withColumn("reason", reply_reason("status", "body")).filter(F.col("reason").isNotNull()).select(
+    return with_reply_reason(replies).filter(F.col("reason").isNotNull()).select(
         "request_id", "feed", "media_id", "fetched_at", "status", "reason"
     )
 
@@ -72,14 +73,14 @@ def reject_reply_reasons(spark: SparkSession, root: str) -> DataFrame:
 
 def reply_error_rates(spark: SparkSession, root: str) -> DataFrame:
     """Daily reliability per endpoint: replies, failures by status class, and acceptance."""
-    r = _replies(spark, root)
+    r = with_reply_reason(_replies(spark, root)).withColumn("_accepted", F.col("reason").isNull())
     return r.groupBy("feed", utc_date("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("replies"),
         F.count_if(F.col("status") == 200).cast("long").alias("ok_status"),
-        F.count_if(is_accepted_reply("status", "body")).cast("long").alias("accepted"),
+        F.count_if("_accepted").cast("long").alias("accepted"),
         F.count_if(F.col("status").between(400, 499)).cast("long").alias("client_errors"),
         F.count_if(F.col("status").between(500, 599)).cast("long").alias("server_errors"),
-        (F.count_if(is_accepted_reply("status", "body")) / F.count(F.lit(1))).cast("double").alias("accept_rate"),
+        (F.count_if("_accepted") / F.count(F.lit(1))).cast("double").alias("accept_rate"),
     )
 
 
@@ -98,10 +99,9 @@ def _typed_field(v: Column, name: str, kind: str) -> Column:
 
 def reply_feed_rows(accepted: DataFrame) -> DataFrame:
     """Typed snapshot-feed rows of accepted replies whose body is a JSON object."""
-    v = parsed_body("body")
-    objects = accepted.withColumn("_v", v).filter(F.schema_of_variant("_v").startswith("OBJECT"))
+    objects = with_parsed_body(accepted).filter(F.col("_kind").startswith("OBJECT"))
     fields = [
-        F.when(F.col("feed").isin(*feeds), _typed_field(F.col("_v"), name, kind)).cast(kind).alias(name)
+        F.when(F.col("feed").isin(*feeds), _typed_field(F.col("_json"), name, kind)).cast(kind).alias(name)
         for name, (kind, feeds) in FEED_FIELDS.items()
     ]
     return objects.select(
@@ -151,7 +151,7 @@ def land_snapshots(accepted: DataFrame, raw_root: str) -> int:
         batch = batch.join(done, ["request_id", "ingest_date"], "left_anti")
     if batch.isEmpty():
         return 0
-    batch.write.mode("append").partitionBy("feed", "ingest_date").json(raw_root)
+    batch.repartition("feed", "ingest_date").write.mode("append").partitionBy("feed", "ingest_date").json(raw_root)
     return 1
 
 
@@ -195,8 +195,7 @@ def ingest_api_replies(spark: SparkSession, root: str) -> DataFrame:
 def _judged_pages(pages: DataFrame) -> DataFrame:
     """Pages with their stop reason and the first stopping page of their run."""
     per_run = Window.partitionBy("run_id")
-    reason = page_stop_reason("status", "body")
-    return pages.withColumn("stop_reason", reason).withColumn(
+    return with_page_stop_reason(pages).withColumn(
         "stop_page", F.min(F.when(F.col("stop_reason").isNotNull(), F.col("page"))).over(per_run)
     )
 

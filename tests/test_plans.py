@@ -47,3 +47,31 @@ def test_dim_visitor_reads_four_columns(spark):
     fields = [line.split("struct<", 1)[1].rstrip(">").split(",") for line in read]
     assert fields and all(sorted(f.split(":")[0] for f in fs) == ["country", "ip", "received_at", "visitor_key"]
                           for fs in fields), read
+
+
+def test_best_asset_and_run_cap_are_limited_per_key(spark):
+    from mediamart.operators.feeds import best_assets, explode_assets
+    from mediamart.plans.ingest import cap_per_run, flatten_pages
+
+    root = data_dir("sf0.001")
+    assert "WindowGroupLimit" in plan(best_assets(explode_assets(read_table(spark, root, "media_metadata"))))
+    assert "WindowGroupLimit" in plan(cap_per_run(flatten_pages(read_table(spark, root, "event_pages"))))
+
+
+def test_partitioned_fact_layout_bounds_files_per_day(spark, scratch):
+    import os
+
+    from mediamart.plans.refresh import by_date_layout
+    from mediamart.sources.versioned import replace_table
+
+    root = data_dir("sf0.001")
+    fact = star.fact_media_engagement(
+        read_table(spark, root, "play_events"),
+        read_table(spark, root, "media_stats"),
+        read_table(spark, root, "media_engagement"),
+    )
+    path = replace_table(by_date_layout(fact, 2), os.path.join(scratch, "fact"), partition_by=["date"])
+    days = [d for d in os.listdir(path) if d.startswith("date=")]
+    assert days
+    for d in days:
+        assert len([f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")]) <= 2
