@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from mediamart.schemas import RAW_TABLES
 
@@ -25,29 +25,43 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return spark.read.schema(declared).parquet(table_path(root, name))
 
 
-def scan_json_snapshots(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+CORRUPT_RECORD = "_corrupt_record"
+
+
+def scan_json_snapshots(
+    spark: SparkSession, path: str, schema: StructType | None = None, keep_corrupt: bool = False
+) -> DataFrame:
     """Read a folder of one-object JSON snapshot files, tagging each row with its file name.
 
-    Without a schema the reader infers one, which costs a pass over the data;
-    a corrupt file yields a row of nulls with the text in `_corrupt_record`.
+    Parsing is permissive: a mistyped value becomes null and a corrupt file
+    yields a row of nulls, which is kept. With `keep_corrupt` the raw text of
+    such rows is in `_corrupt_record` (null for good rows). Without a schema
+    the reader infers one, which costs a pass over the data.
     """
-    reader = spark.read.option("mode", "PERMISSIVE")
+    reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_RECORD)
     if schema is not None:
+        if keep_corrupt and CORRUPT_RECORD not in schema.fieldNames():
+            schema = StructType([*schema.fields, StructField(CORRUPT_RECORD, StringType(), True)])
         reader = reader.schema(schema)
     df = reader.json(path)
     return source_file_column(df)
 
 
-def scan_json_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read files that each hold a JSON array: one row per element, tagged with its file."""
-    return scan_json_snapshots(spark, path, schema)
+def scan_json_batches(
+    spark: SparkSession, path: str, schema: StructType | None = None, keep_corrupt: bool = False
+) -> DataFrame:
+    """Read files that each hold a JSON array: one row per element, tagged with its file.
+
+    An empty array gives no rows.
+    """
+    return scan_json_snapshots(spark, path, schema, keep_corrupt)
 
 
 def source_file_column(df: DataFrame, name: str = "source_file") -> DataFrame:
     """Add the landed file name of each row, read from the scan's hidden metadata column.
 
     The hidden `_metadata` column, unlike `input_file_name()`, keeps filters
-    pushed down and survives joins. File names come back URL-decoded as
-    Spark sees them.
+    pushed down and survives joins. File names come back URL-encoded, so a
+    key with a leading space reads as `%20...`.
     """
     return df.withColumn(name, F.col("_metadata.file_name"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql.types import StructType
+
 from mediamart.functions.columns import snapshot_key
 from mediamart.plans import ingest, refresh, star
 from mediamart.sources.tables import read_table
@@ -116,3 +118,33 @@ def test_json_snapshot_scan_tags_file_names(spark, scratch):
     assert got == {"%20abc_2025-01-02T03-04-05.json": 3, "xyz_2025-01-02T03-04-05.json": None}
     keys = {r[0] for r in scanned.select(snapshot_key("source_file")).collect()}
     assert keys == {"20abc", "xyz"}
+
+
+def test_corrupt_snapshot_file_is_kept_and_flagged(spark, scratch):
+    from mediamart.schemas import MEDIA_ENGAGEMENT
+    from mediamart.sources.tables import scan_json_batches, scan_json_snapshots
+
+    folder = os.path.join(scratch, "eng")
+    os.makedirs(folder)
+    # Made-up landed files: one good, one truncated.
+    with open(os.path.join(folder, "abc_2025-01-02T03-04-05.json"), "w") as fh:
+        fh.write('{"engagement": 0.5}\n')
+    with open(os.path.join(folder, "abc_2025-01-03T03-04-05.json"), "w") as fh:
+        fh.write('{"engagement": 0.\n')
+    schema = MEDIA_ENGAGEMENT.__class__([f for f in MEDIA_ENGAGEMENT.fields if f.name != "source_file"])
+    rows = {r["source_file"]: r for r in scan_json_snapshots(spark, folder, schema, keep_corrupt=True).collect()}
+    assert rows["abc_2025-01-02T03-04-05.json"]["_corrupt_record"] is None
+    bad = rows["abc_2025-01-03T03-04-05.json"]
+    assert bad["engagement"] is None and bad["_corrupt_record"] is not None
+
+    batches = os.path.join(scratch, "events")
+    os.makedirs(batches)
+    with open(os.path.join(batches, "all_events_2025-01-02T03-04-05.json"), "w") as fh:
+        fh.write('[{"event_key": "a"}, {"event_key": "b"}]\n')
+    with open(os.path.join(batches, "all_events_2025-01-03T03-04-05.json"), "w") as fh:
+        fh.write("[]\n")
+    got = scan_json_batches(spark, batches, StructType.fromDDL("event_key string"))
+    assert sorted((r["event_key"], r["source_file"]) for r in got.collect()) == [
+        ("a", "all_events_2025-01-02T03-04-05.json"),
+        ("b", "all_events_2025-01-02T03-04-05.json"),
+    ]
