@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mediamart.functions.columns import iso_instant, monday_of, written_date
+from mediamart.functions.columns import iso_instant, monday_of, utc_date, written_date
 from mediamart.operators.feeds import latest_event_copies
 from mediamart.operators.graph import connected_components
 from mediamart.operators.sessions import sessionize
@@ -52,6 +52,30 @@ FROM n GROUP BY visitor_key, sid
 """
 
 
+def session_summary(sessions: DataFrame) -> DataFrame:
+    """Per UTC day of session start: sessions, visitors, mean length and mean events."""
+    length = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1_000_000.0)
+    return sessions.groupBy(utc_date("session_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("visitor_key").alias("visitors"),
+        F.avg(length).alias("avg_session_seconds"),
+        F.avg("events").alias("avg_events"),
+    )
+
+
+def visitor_session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Daily session counts, visitors, mean session length and depth, from visitor_sessions."""
+    return session_summary(visitor_sessions(spark, root))
+
+
+VISITOR_SESSION_SUMMARY_SQL = f"""
+SELECT CAST(session_start AS DATE) AS day, count(*) AS sessions, count(DISTINCT visitor_key) AS visitors,
+       avg((epoch_us(session_end) - epoch_us(session_start)) / 1000000.0) AS avg_session_seconds,
+       avg(events) AS avg_events
+FROM ({VISITOR_SESSIONS_SQL}) GROUP BY 1
+"""
+
+
 def visitor_weekly_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Of visitors first seen in a week, how many are active in each later week."""
     active = (

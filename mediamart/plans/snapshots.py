@@ -324,6 +324,24 @@ def metadata_versions(metadata: DataFrame) -> DataFrame:
     )
 
 
+def asset_url_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of a video's preferred delivery URL between consecutive metadata
+    snapshots, as re-encodes show up: the snapshot, the previous URL and the new one.
+
+    A snapshot without assets has no URL; moving to or from none counts as a change.
+    """
+    snaps = timed_metadata(_read(spark, root, "media_metadata")).select(
+        "hashed_id", "snapshot_ts", "source_file", snapshot_best_url().alias("url")
+    )
+    order = Window.partitionBy("hashed_id").orderBy(F.col("snapshot_ts").asc_nulls_first(), "source_file")
+    with_prev = snaps.withColumn("previous_url", F.lag("url").over(order)).withColumn(
+        "_n", F.row_number().over(order)
+    )
+    return with_prev.filter((F.col("_n") > 1) & ~F.col("url").eqNullSafe(F.col("previous_url"))).select(
+        "hashed_id", "snapshot_ts", "source_file", "previous_url", "url"
+    )
+
+
 def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of `updates`, plus stored rows whose key `updates` does not hold (nulls match)."""
     cond = None
@@ -381,6 +399,22 @@ FROM versions
 """
 
 
+ASSET_URL_CHANGES_SQL = f"""
+WITH snaps AS (
+  SELECT hashed_id, {time_sql('source_file')} AS snapshot_ts, source_file,
+         (SELECT u FROM (SELECT {_RANK.replace('a.type', 'x.a.type')} AS r, x.i AS p, x.a.url AS u
+                         FROM (SELECT unnest(assets) AS a, generate_subscripts(assets, 1) AS i) x)
+          ORDER BY r, p LIMIT 1) AS url
+  FROM media_metadata
+), w AS (
+  SELECT *, lag(url) OVER o AS previous_url, row_number() OVER o AS n
+  FROM snaps WINDOW o AS (PARTITION BY hashed_id ORDER BY snapshot_ts ASC NULLS FIRST, source_file)
+)
+SELECT hashed_id, snapshot_ts, source_file, previous_url, url FROM w
+WHERE n > 1 AND url IS DISTINCT FROM previous_url
+"""
+
+
 # --- engagement ----------------------------------------------------------------------
 
 

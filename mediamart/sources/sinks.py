@@ -64,14 +64,20 @@ def register_table(
 ) -> str:
     """Create or replace a catalog table over a written folder; returns its qualified name.
 
-    Dropping an entry over an external location leaves its files alone. A
-    partitioned table has its partitions recovered from the folder, so new
-    partitions are visible to SQL readers at once.
+    An existing unpartitioned entry is moved to the new folder in one metadata
+    change, so readers see the old or the new version, never no table. A
+    partitioned entry is created afresh (dropping an entry over an external
+    location leaves its files alone) and has its partitions recovered from the
+    folder, so new partitions are visible to SQL readers at once.
     """
     db, tb = quote_name(database), quote_name(table)
+    location = path.replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    if not partitioned_by and spark.catalog.tableExists(f"{database}.{table}"):
+        spark.sql(f"ALTER TABLE {db}.{tb} SET LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {db}.{tb}")
+        return f"{db}.{tb}"
     spark.sql(f"DROP TABLE IF EXISTS {db}.{tb}")
-    location = path.replace("'", "\\'")
     columns = parts = ""
     if partitioned_by:
         schema = spark.read.format(fmt).load(path).schema

@@ -148,3 +148,15 @@ def test_corrupt_snapshot_file_is_kept_and_flagged(spark, scratch):
         ("a", "all_events_2025-01-02T03-04-05.json"),
         ("b", "all_events_2025-01-02T03-04-05.json"),
     ]
+
+
+def test_registering_again_moves_the_table_to_the_new_version(spark, scratch):
+    from mediamart.sources.sinks import register_table
+
+    root = os.path.join(scratch, "t")
+    first = replace_table(spark.range(3).toDF("x"), root)
+    register_table(spark, "mediamart_test", "t", first)
+    assert spark.sql("SELECT count(*) FROM mediamart_test.t").first()[0] == 3
+    second = replace_table(spark.range(7).toDF("x"), root)
+    register_table(spark, "mediamart_test", "t", second)
+    assert spark.sql("SELECT count(*) FROM mediamart_test.t").first()[0] == 7
