@@ -76,17 +76,18 @@ def refresh(
     tables = star_tables(spark, raw_root)
     locations: dict[str, str] = {}
     skipped: list[str] = []
+    pending: dict[str, VersionedTable] = {}
     for i, name in enumerate(STAR_TABLES):
         table = VersionedTable(spark, f"{folder}/{name}")
         path = table.current_path()
         if path is not None:
             skipped.append(name)
-        elif stop_after is not None and i >= stop_after:
-            continue
-        else:
-            path = table.write(tables[name])
-        locations[name] = path
-    written = {name: spark.read.parquet(path) for name, path in locations.items()}
+            locations[name] = path
+        elif stop_after is None or i < stop_after:
+            pending[name] = table
+    for name, table in pending.items():
+        locations[name] = table.write(tables[name])
+    written = {name: spark.read.parquet(locations[name]) for name in STAR_TABLES if name in locations}
     if len(written) < len(STAR_TABLES):
         empty = spark.createDataFrame([], "check string, violations bigint")
         return RefreshResult(folder, locations, _counts(spark, written), empty, skipped)
