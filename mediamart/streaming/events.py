@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from mediamart.functions.columns import iso_instant, snapshot_time, written_date
 from mediamart.operators.feeds import typed_events
 from mediamart.schemas import PLAY_EVENTS
+from mediamart.sources.sinks import committed
 
 DEDUPED_COLUMNS = [
     "event_key",
@@ -203,17 +204,13 @@ def count_hourly_plays(
     watermark of the files before it, so the result equals one trigger per
     file. Kept rows are appended as partial counts and dropped rows to a side
     table `<table>_late`, both keyed by micro-batch id, so a replayed
-    micro-batch changes nothing. The newest receive time per micro-batch is the
-    state carried to the next one.
+    micro-batch changes nothing. The running newest receive time is stored per
+    micro-batch id, so each micro-batch reads only its predecessor's.
     """
     progress, late_table = f"{table}_progress", f"{table}_late"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        carried = None
-        seen = _read_optional(spark, progress, f"{PROGRESS_SCHEMA}, _batch_id bigint")
-        if seen is not None:
-            row = seen.filter(F.col("_batch_id") < batch_id).agg(F.max("max_received").alias("m")).first()
-            carried = None if row is None else row["m"]
+        carried = _carried_max(spark, progress, batch_id)
         files = batch.groupBy("source_file").agg(
             F.max("received_ts").alias("_file_max"), F.first("_batch_ts").alias("_batch_ts")
         )
@@ -237,8 +234,7 @@ def count_hourly_plays(
         # repeated inside a batch keep their multiplicity.
         counted = late.groupBy(*late.columns).agg(F.count(F.lit(1)).alias("_n"))
         counted.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(late_table)
-        newest = batch.agg(F.max("received_ts").alias("max_received"))
-        newest.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(progress)
+        _record_max(spark, progress, batch_id, batch, carried)
 
     hour = F.window("received_ts", "1 hour")
     ev = _playable(event_stream(spark, source, files_per_trigger)).select(
@@ -254,6 +250,31 @@ def count_hourly_plays(
     return _run(writer, True)
 
 
+def _progress_path(progress: str, batch_id: int) -> str:
+    return f"{progress}/batch={batch_id:012d}"
+
+
+def _carried_max(spark: SparkSession, progress: str, batch_id: int):
+    """Newest receive time of all micro-batches before `batch_id`, from the previous
+    batch's running maximum (micro-batch ids are consecutive)."""
+    prev = _read_optional(spark, _progress_path(progress, batch_id - 1), PROGRESS_SCHEMA)
+    if prev is None:
+        return None
+    row = prev.agg(F.max("max_received").alias("m")).first()
+    return None if row is None else row["m"]
+
+
+def _record_max(spark: SparkSession, progress: str, batch_id: int, batch: DataFrame, carried) -> None:
+    """Store the running maximum after `batch_id`; a replay adds only an identical row."""
+    path = _progress_path(progress, batch_id)
+    if committed(spark, path):
+        return
+    newest = batch.agg(F.max("received_ts").alias("m")).first()["m"]
+    values = [v for v in (carried, newest) if v is not None]
+    running = max(values) if values else None
+    spark.createDataFrame([(running,)], PROGRESS_SCHEMA).write.mode("append").parquet(path)
+
+
 def _read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
