@@ -23,7 +23,20 @@ def sessionize(
     bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Add `session_start`: a new session begins at a key's first row and whenever
-    the time since the key's previous row exceeds `gap_seconds`."""
+    the time since the key's previous row exceeds `gap_seconds`.
+
+    Sessions are found on the distinct (key, time) pairs, a partial aggregate
+    that folds repeated instants map-side; rows then get their session start
+    through an equi-join on (key, time), where adaptive execution splits any
+    skewed pair.
+    """
+    instants = df.select(key, ts).distinct()
+    starts = _session_starts(instants, key, ts, gap_seconds, bucket_seconds)
+    return df.join(starts, [key, ts])
+
+
+def _session_starts(df: DataFrame, key: str, ts: str, gap_seconds: int, bucket_seconds: int) -> DataFrame:
+    """Session start of each distinct (key, time) pair, with windows per (key, bucket)."""
     bucket_micros = bucket_seconds * 1_000_000
     gap_micros = gap_seconds * 1_000_000
     e = df.withColumn("_b", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)))
@@ -49,4 +62,4 @@ def sessionize(
     out = flagged.join(starts, [key, "_b"]).withColumn(
         "session_start", F.coalesce(F.col("_last_start_in"), F.col("_carried"))
     )
-    return out.drop("_b", "_prev_bmax", "_start", "_last_start_in", "_carried")
+    return out.select(key, ts, "session_start")

@@ -338,27 +338,27 @@ SELECT media_id, country_code, events, viewers,
 
 def visitor_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per visitor: first and last event time, distinct events, videos and active days,
-    and mean watched fraction over distinct events."""
+    and mean watched fraction over distinct events.
+
+    Two aggregates with one row per visitor each, joined: one over all rows, one
+    over each event's latest copy (a rank-1 pick, limited before its shuffle),
+    so no window ever holds all copies of one event.
+    """
     ev = _events(spark, root).filter(F.col("visitor_key").isNotNull())
-    w = Window.partitionBy("event_key").orderBy(
-        snapshot_time("source_file").desc_nulls_last(), F.col("source_file").desc()
-    )
-    flagged = ev.select(
-        "visitor_key",
-        "event_key",
-        "media_id",
-        "percent_viewed",
-        iso_instant("received_at").alias("received_ts"),
-        written_date("received_at").alias("event_date"),
-        (F.row_number().over(w) == 1).alias("_latest"),
-    )
-    return flagged.groupBy("visitor_key").agg(
-        F.min("received_ts").alias("first_seen"),
-        F.max("received_ts").alias("last_seen"),
+    activity = ev.groupBy("visitor_key").agg(
+        F.min(iso_instant("received_at")).alias("first_seen"),
+        F.max(iso_instant("received_at")).alias("last_seen"),
         F.count_distinct("event_key").alias("events"),
         F.count_distinct("media_id").alias("videos"),
-        F.count_distinct("event_date").alias("active_days"),
-        F.avg(F.when(F.col("_latest"), F.col("percent_viewed"))).alias("avg_percent_viewed"),
+        F.count_distinct(written_date("received_at")).alias("active_days"),
+    )
+    depth = (
+        latest_event_copies(ev.select("event_key", "visitor_key", "percent_viewed", "source_file"))
+        .groupBy("visitor_key")
+        .agg(F.avg("percent_viewed").alias("avg_percent_viewed"))
+    )
+    return activity.join(depth, "visitor_key", "left").select(
+        "visitor_key", "first_seen", "last_seen", "events", "videos", "active_days", "avg_percent_viewed"
     )
 
 

@@ -193,11 +193,16 @@ def ingest_api_replies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _judged_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their stop reason and the first stopping page of their run."""
-    per_run = Window.partitionBy("run_id")
-    return with_page_stop_reason(pages).withColumn(
-        "stop_page", F.min(F.when(F.col("stop_reason").isNotNull(), F.col("page"))).over(per_run)
+    """Pages with their stop reason and the first stopping page of their run.
+
+    The stop page is a grouped minimum (combined map-side) joined back on the
+    run, so a run with very many pages is never gathered into one window.
+    """
+    judged = with_page_stop_reason(pages)
+    stops = judged.groupBy("run_id").agg(
+        F.min(F.when(F.col("stop_reason").isNotNull(), F.col("page"))).alias("stop_page")
     )
+    return judged.join(stops, "run_id")
 
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
