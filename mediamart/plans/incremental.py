@@ -3,8 +3,9 @@
 Every stored table keeps a mergeable state next to its visible columns:
 
 * the fact keeps, per (video, visitor, day), the row count and the sum and
-  count of non-null watched fractions, so merging new batches is a union and
-  one grouped sum, never a rescan of old events;
+  count of non-null watched fractions, bucketed on a hash of that key, so
+  merging new batches is a union and one grouped sum in which only the new
+  rows are shuffled, never a rescan of old events;
 * the visitor dimension keeps, per attribute, the order value of the chosen
   row, so a new row wins only when it is earlier by the same rule;
 * latest snapshots and best assets keep their whole winning row, so a merge
@@ -49,16 +50,33 @@ def fact_state(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_fact_state(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Combine two fact states; groups in both are added, others pass through."""
+STATE_BUCKETS = 64
+STATE_DATABASE = "mediamart_state"
+
+
+def with_grain(state: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Add `_grain`, a hash of the fact's key (nulls included), and spread the rows
+    into `buckets` partitions by it, the layout the stored state is bucketed on."""
+    return state.withColumn("_grain", F.xxhash64(*FACT_KEYS)).repartition(buckets, "_grain")
+
+
+def merge_fact_state(stored: DataFrame, new: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Combine the stored state with new partial aggregates; groups in both are added,
+    others pass through.
+
+    The stored state is bucketed on `_grain` and the new partials are shuffled
+    into the same buckets, so only the new rows cross the network: the union
+    keeps the bucket layout and each bucket is summed in place.
+    """
     return (
-        stored.unionByName(new)
-        .groupBy(*FACT_KEYS)
+        stored.unionByName(with_grain(new, buckets).select(*stored.columns))
+        .groupBy("_grain", *FACT_KEYS)
         .agg(
             F.sum("play_count").alias("play_count"),
             F.sum("pv_sum").alias("pv_sum"),
             F.sum("pv_count").alias("pv_count"),
         )
+        .select(*stored.columns)
     )
 
 
@@ -106,20 +124,27 @@ class MergeLog:
         self.table.write(self.spark.createDataFrame([(ts,)], "last_batch_ts timestamp"))
 
 
+def write_fact_state(state_table: VersionedTable, state: DataFrame, buckets: int = STATE_BUCKETS) -> None:
+    """Store a fact state as the next version, bucketed on its key hash."""
+    if "_grain" not in state.columns:
+        state = with_grain(state, buckets)
+    state_table.write_bucketed(state, "_grain", buckets, STATE_DATABASE)
+
+
 def merge_new_events(
-    spark: SparkSession, events: DataFrame, state_table: VersionedTable, log: MergeLog
+    spark: SparkSession, events: DataFrame, state_table: VersionedTable, log: MergeLog, buckets: int = STATE_BUCKETS
 ) -> DataFrame | None:
     """Merge batches newer than the log into the stored fact state; returns the new state."""
     new = _new_batches(events, log.last())
     latest = _last_batch(new)
-    stored = state_table.read()
+    stored = state_table.read_bucketed(STATE_DATABASE)
     if latest is None and stored is not None:
         return stored
-    merged = fact_state(new) if stored is None else merge_fact_state(stored, fact_state(new))
-    state_table.write(merged)
+    merged = fact_state(new) if stored is None else merge_fact_state(stored, fact_state(new), buckets)
+    write_fact_state(state_table, merged, buckets)
     if latest is not None:
         log.record(latest)
-    return state_table.read()
+    return state_table.read_bucketed(STATE_DATABASE)
 
 
 def _midpoint_batch(events: DataFrame):
@@ -128,21 +153,28 @@ def _midpoint_batch(events: DataFrame):
     return row["lo"] + (row["hi"] - row["lo"]) / 2
 
 
-def incremental_fact_merge(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+def state_buckets(spark: SparkSession) -> int:
+    """Bucket count for a new fact state: the session's shuffle partition count,
+    which a cluster sizes to its data. A state keeps its count for its lifetime."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", str(STATE_BUCKETS)))
+
+
+def incremental_fact_merge(spark: SparkSession, root: str, cutoff=None, buckets: int | None = None) -> DataFrame:
     """Build the fact from batches up to `cutoff`, merge all later batches, merge again
     (a no-op), and return the fact; it equals a full rebuild."""
     events = read_table(spark, root, "play_events")
     stats = read_table(spark, root, "media_stats")
     engagement = read_table(spark, root, "media_engagement")
+    n = buckets or state_buckets(spark)
     cut = cutoff if cutoff is not None else _midpoint_batch(events)
     state = VersionedTable.under_work_root(spark, "fact_state")
     log = MergeLog(spark, f"{state.root}_merge_log")
     initial = events.filter(F.coalesce(_batch_time() <= F.lit(cut), F.lit(True)))
-    state.write(fact_state(initial))
+    write_fact_state(state, fact_state(initial), n)
     log.record(cut)
     for _ in range(2):
-        merge_new_events(spark, events, state, log)
-    current = state.read()
+        merge_new_events(spark, events, state, log, n)
+    current = state.read_bucketed(STATE_DATABASE)
     assert current is not None
     return fact_from_state(current, stats, engagement)
 

@@ -67,10 +67,44 @@ class VersionedTable:
         path = self.current_path()
         return None if path is None else self.spark.read.parquet(path)
 
+    def next_path(self) -> str:
+        """Folder of the next version, after every version present, committed or not."""
+        existing = self.versions()
+        return self.path_of((existing[-1] if existing else 0) + 1)
+
+    def _catalog_name(self, database: str, version: int) -> str:
+        stem = re.sub(r"[^A-Za-z0-9_]", "_", self.root.rstrip("/").rsplit("/", 2)[-2] + "_" + self.root.rsplit("/", 1)[-1])
+        return f"{database}.{stem}_v{version:06d}"
+
+    def write_bucketed(self, df: DataFrame, column: str, buckets: int, database: str) -> str:
+        """Write the next version bucketed on `column` and register it, so later reads
+        can aggregate or join on `column` without shuffling this table."""
+        path = self.next_path()
+        version = int(path.rsplit("=", 1)[1])
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        (
+            df.write.mode("errorifexists")
+            .bucketBy(buckets, column)
+            .sortBy(column)
+            .option("path", path)
+            .saveAsTable(self._catalog_name(database, version))
+        )
+        return path
+
+    def read_bucketed(self, database: str) -> DataFrame | None:
+        """The newest committed version, through its bucketed catalog entry when the
+        session knows it, else as plain Parquet."""
+        v = self.current_version()
+        if v is None:
+            return None
+        name = self._catalog_name(database, v)
+        if self.spark.catalog.tableExists(name):
+            return self.spark.table(name)
+        return self.spark.read.parquet(self.path_of(v))
+
     def write(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write `df` as the next version and return its folder."""
-        existing = self.versions()
-        path = self.path_of((existing[-1] if existing else 0) + 1)
+        path = self.next_path()
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
