@@ -202,7 +202,10 @@ def count_hourly_plays(
     newest receive time of all earlier files minus the delay. A micro-batch may
     read many files; it orders them by landing time and gives each file the
     watermark of the files before it, so the result equals one trigger per
-    file. Kept rows are appended as partial counts and dropped rows to a side
+    file. Spark's own `withWatermark` aggregation is not used because it only
+    guarantees that rows within the delay are counted: a row far behind the
+    watermark may still be aggregated, while this job must drop it exactly and
+    keep it aside. Kept rows are appended as partial counts and dropped rows to a side
     table `<table>_late`, both keyed by micro-batch id, so a replayed
     micro-batch changes nothing. The running newest receive time is stored per
     micro-batch id, so each micro-batch reads only its predecessor's.

@@ -99,11 +99,8 @@ def test_daily_engagement_counts_late_rows(spark, scratch):
     assert got == want
 
 
-def test_hourly_plays_drop_rows_behind_the_watermark(spark, scratch):
-    table, ck = os.path.join(scratch, "hourly"), os.path.join(scratch, "ck")
-    rows = _run_twice(spark, scratch, lambda src: streams.count_hourly_plays(spark, src, table, ck))
-    got = {(r["media_id"], r["window_start"]): r["plays"] for r in streams.hourly_plays_table(spark, table).collect()}
-    # Brute force: files in landing order, each judged by the newest time of earlier files.
+def _hourly_brute(rows):
+    """Files in landing order, each judged by the newest time of earlier files."""
     playable = [r for r in rows if r[1] is not None and r[3] not in (None, "", "junk")]
     by_batch = {}
     for r in playable:
@@ -120,6 +117,14 @@ def test_hourly_plays_drop_rows_behind_the_watermark(spark, scratch):
             want[(r[1], start)] = want.get((r[1], start), 0) + 1
         batch_max = max(dt.datetime.strptime(r[3], "%Y-%m-%dT%H:%M:%S.000Z") for r in by_batch[name])
         newest = batch_max if newest is None else max(newest, batch_max)
+    return want, late
+
+
+def test_hourly_plays_drop_rows_behind_the_watermark(spark, scratch):
+    table, ck = os.path.join(scratch, "hourly"), os.path.join(scratch, "ck")
+    rows = _run_twice(spark, scratch, lambda src: streams.count_hourly_plays(spark, src, table, ck))
+    got = {(r["media_id"], r["window_start"]): r["plays"] for r in streams.hourly_plays_table(spark, table).collect()}
+    want, late = _hourly_brute(rows)
     assert late == ["e6"]
     assert got == want
     dropped = streams.late_rows_table(spark, table)
