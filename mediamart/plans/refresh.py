@@ -60,7 +60,7 @@ def refresh(
     out_root: str,
     run_id: str | None = None,
     database: str | None = None,
-    stop_after: int | None = None,
+    tables: tuple[str, ...] = STAR_TABLES,
 ) -> RefreshResult:
     """Rebuild the star schema from the whole raw zone into `out_root/run=<run_id>`.
 
@@ -68,25 +68,23 @@ def refresh(
     version for this run is kept, so rerunning a stopped refresh with its run id
     finishes only the missing tables; a write that stopped part way is never
     committed, never read, and is superseded by a new version. With `database`,
-    the tables are registered for SQL after all writes commit. `stop_after`
-    stops after that many tables, as an interrupted run would.
+    the tables are registered for SQL after all writes commit. `tables`
+    limits which tables this call builds; registration and validation happen
+    once all three are committed.
     """
     run = run_id or uuid.uuid4().hex[:12]
     folder = f"{out_root.rstrip('/')}/run={run}"
-    tables = star_tables(spark, raw_root)
+    built = star_tables(spark, raw_root)
     locations: dict[str, str] = {}
     skipped: list[str] = []
-    pending: dict[str, VersionedTable] = {}
-    for i, name in enumerate(STAR_TABLES):
+    for name in STAR_TABLES:
         table = VersionedTable(spark, f"{folder}/{name}")
         path = table.current_path()
         if path is not None:
             skipped.append(name)
             locations[name] = path
-        elif stop_after is None or i < stop_after:
-            pending[name] = table
-    for name, table in pending.items():
-        locations[name] = table.write(tables[name])
+        elif name in tables:
+            locations[name] = table.write(built[name])
     written = {name: spark.read.parquet(locations[name]) for name in STAR_TABLES if name in locations}
     if len(written) < len(STAR_TABLES):
         empty = spark.createDataFrame([], "check string, violations bigint")
@@ -199,25 +197,6 @@ def full_refresh(spark: SparkSession, raw_root: str) -> DataFrame:
     return result.counts
 
 
-def resume_refresh_after_stop(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Stop a refresh after its first table with the second one half written, then rerun it."""
-    out = new_run_folder(spark, "refresh")
-    run = "resume"
-    refresh(spark, raw_root, out, run_id=run, stop_after=1)
-    # A write that stops part way leaves files but no commit marker.
-    partial = VersionedTable(spark, f"{out}/run={run}/dim_visitor").path_of(1)
-    star_tables(spark, raw_root)["dim_visitor"].limit(1).write.parquet(partial)
-    _drop_marker(spark, partial)
-    return refresh(spark, raw_root, out, run_id=run).counts
-
-
-def _drop_marker(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    marker.getFileSystem(conf).delete(marker, False)
-
-
 def register_analytics_tables(spark: SparkSession, raw_root: str, database: str = "mediamart") -> DataFrame:
     """Refresh, register the written folders under `database`, and count through SQL."""
     out = new_run_folder(spark, "refresh")

@@ -50,7 +50,7 @@ def test_refresh_twice_gives_identical_tables(spark, scratch):
 def test_resumed_refresh_keeps_committed_tables(spark, scratch):
     root = data_dir("odd")
     out = os.path.join(scratch, "r")
-    refresh.refresh(spark, root, out, run_id="x", stop_after=1)
+    refresh.refresh(spark, root, out, run_id="x", tables=("dim_media",))
     resumed = refresh.refresh(spark, root, out, run_id="x")
     assert resumed.skipped == ["dim_media"]
     full = refresh.refresh(spark, root, os.path.join(scratch, "full"))
