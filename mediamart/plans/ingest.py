@@ -238,7 +238,9 @@ def run_batches(pages: DataFrame, n: int = EVENTS_PER_RUN) -> DataFrame:
     """Kept events of each run tagged with their batch file name, from the run's first fetch."""
     fetched = pages.groupBy("run_id").agg(F.min("fetched_at").alias("_fetched"))
     events = cap_per_run(flatten_pages(pages), n)
-    name = F.concat(F.lit("all_events_"), F.date_format(F.col("_fetched"), "yyyy-MM-dd'T'HH-mm-ss"), F.lit(".json"))
+    # The name carries the UTC fetch time whatever the session time zone.
+    utc_wall = F.to_utc_timestamp(F.col("_fetched"), F.current_timezone())
+    name = F.concat(F.lit("all_events_"), F.date_format(utc_wall, "yyyy-MM-dd'T'HH-mm-ss"), F.lit(".json"))
     return events.join(fetched, "run_id").withColumn("source_file", name).drop("_fetched")
 
 

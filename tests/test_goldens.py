@@ -204,3 +204,19 @@ def test_paging_goldens(spark):
     flat = ingest.flatten_pages(pages)
     assert flat.filter("run_id = 'r1'").count() == 4
     assert flat.filter("run_id = 'r4'").count() == 0
+
+
+def test_batch_names_carry_utc_time_in_any_session_zone(spark):
+    pages = spark.createDataFrame(
+        [("r1", 1, 200, '[{"event_key":"a"}]', dt.datetime(2025, 6, 18, 6, 0, 5))],
+        "run_id string, page int, status int, body string, fetched_at timestamp",
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc_name = ingest.run_batches(pages).first()["source_file"]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        tokyo_name = ingest.run_batches(pages).first()["source_file"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert utc_name == tokyo_name == "all_events_2025-06-18T06-00-05.json"

@@ -80,3 +80,53 @@ def test_dim_visitor_invariants(spark, rs):
     # Repeating every row changes nothing.
     doubled = star.dim_visitor(events.unionByName(events))
     assert sorted(map(str, dim.collect())) == sorted(map(str, doubled.collect()))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from mediamart.plans import events, ingest, snapshots
+    from tests.conftest import data_dir
+
+    root = data_dir("odd")
+    jobs = [
+        events.typed_events_job,
+        events.hourly_media_plays,
+        events.late_arrival_report,
+        snapshots.stats_poll_coverage,
+        snapshots.snapshot_feed_freshness,
+        ingest.reply_error_rates,
+        ingest.reply_payload_to_feed_rows,
+    ]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [sorted(map(str, job(spark, root).collect())) for job in jobs]
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other = [sorted(map(str, job(spark, root).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for job, a, b in zip(jobs, utc, other):
+        assert a == b, job.__name__
+
+
+def test_results_do_not_depend_on_ansi_mode(spark):
+    from mediamart.plans import events, ingest, refresh, snapshots
+    from tests.conftest import data_dir
+
+    root = data_dir("odd")
+    jobs = [
+        refresh.build_dim_media,
+        events.typed_events_job,
+        snapshots.cast_stats_overflow_audit,
+        ingest.reply_payload_to_feed_rows,
+        ingest.reject_reply_reasons,
+    ]
+    mode = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = [sorted(map(str, job(spark, root).collect())) for job in jobs]
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = [sorted(map(str, job(spark, root).collect())) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", mode)
+    for job, a, b in zip(jobs, strict, lenient):
+        assert a == b, job.__name__
