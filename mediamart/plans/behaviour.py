@@ -26,16 +26,26 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def visitor_sessions(spark: SparkSession, root: str, gap_minutes: int = 30) -> DataFrame:
-    """Each visitor's distinct events grouped into sessions split by `gap_minutes` of inactivity."""
-    ev = (
+    """Each visitor's distinct events grouped into sessions split by `gap_minutes` of inactivity.
+
+    Distinct events are first reduced to one row per (visitor, instant, video)
+    with a count, and that table is checkpointed to the shared folder: the
+    session steps read it several times, and without the checkpoint each read
+    would repeat the per-event deduplication and its shuffle.
+    """
+    work_root(spark)
+    per_instant = (
         latest_event_copies(_events(spark, root))
         .select("visitor_key", "media_id", iso_instant("received_at").alias("received_ts"))
         .filter(F.col("visitor_key").isNotNull() & F.col("received_ts").isNotNull())
+        .groupBy("visitor_key", "received_ts", "media_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint()
     )
-    sessions = sessionize(ev, "visitor_key", "received_ts", gap_seconds=gap_minutes * 60)
+    sessions = sessionize(per_instant, "visitor_key", "received_ts", gap_seconds=gap_minutes * 60)
     return sessions.groupBy("visitor_key", "session_start").agg(
         F.max("received_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
+        F.sum("n").alias("events"),
         F.count_distinct("media_id").alias("videos"),
     )
 
