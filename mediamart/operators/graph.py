@@ -27,7 +27,8 @@ def connected_components(
     nodes are connected when they share an attribute, transitively. Returns
     `node`, `component_id` and `component_size`.
     """
-    edges = edges.select(node, attr).distinct()
+    # Every round reads the edges, so they are computed once and checkpointed.
+    edges = edges.select(node, attr).distinct().checkpoint()
     labels = nodes.select(node).distinct().withColumn("label", F.col(node))
     labels = labels.checkpoint()
     for _ in range(max_rounds):

@@ -94,15 +94,17 @@ def visitor_weekly_cohorts(spark: SparkSession, root: str) -> DataFrame:
         .filter(F.col("visitor_key").isNotNull() & F.col("week").isNotNull())
         .distinct()
     )
-    first = active.groupBy("visitor_key").agg(F.min("week").alias("cohort_week"))
+    # A visitor has one row per active week, so the window per visitor is small;
+    # the cohort size comes from a window over the aggregated counts.
+    first = F.min("week").over(Window.partitionBy("visitor_key"))
     counted = (
-        active.join(first, "visitor_key")
+        active.withColumn("cohort_week", first)
         .withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
         .groupBy("cohort_week", "week_offset")
         .agg(F.count(F.lit(1)).alias("visitors"))
     )
-    sizes = counted.filter(F.col("week_offset") == 0).select("cohort_week", F.col("visitors").alias("cohort_size"))
-    return counted.join(sizes, "cohort_week")
+    size = F.max(F.when(F.col("week_offset") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_week"))
+    return counted.select("cohort_week", "week_offset", "visitors", size.alias("cohort_size"))
 
 
 _WEEK = f"({date_sql('received_at')} - CAST((isodow({date_sql('received_at')}) - 1) AS INTEGER))"
@@ -137,13 +139,21 @@ def daily_play_anomalies(
     """Days whose distinct plays for a video stray more than `threshold` standard
     deviations from the video's trailing window; quiet days count as zero."""
     daily = media_day_activity(_events(spark, root)).select("media_id", "event_date", "distinct_events")
-    span = daily.groupBy("media_id").agg(F.min("event_date").alias("_lo"), F.max("event_date").alias("_hi"))
-    days = span.select("media_id", F.explode(F.sequence("_lo", "_hi")).alias("event_date"))
-    series = days.join(daily, ["media_id", "event_date"], "left").select(
+    # Each active day also stands for the quiet days up to the next active one,
+    # so the series is built from the daily rows alone, without a join back.
+    by_day = Window.partitionBy("media_id").orderBy("event_date")
+    spans = daily.withColumn("_next", F.lead("event_date").over(by_day)).select(
         "media_id",
         "event_date",
-        F.coalesce("distinct_events", F.lit(0)).cast("long").alias("plays"),
-        F.unix_date("event_date").alias("_d"),
+        "distinct_events",
+        F.explode(F.sequence("event_date", F.coalesce(F.date_sub("_next", 1), "event_date"))).alias("_day"),
+    )
+    series = spans.select(
+        "media_id",
+        F.col("_day").alias("event_date"),
+        F.when(F.col("_day") == F.col("event_date"), F.col("distinct_events")).otherwise(F.lit(0)).cast("long")
+        .alias("plays"),
+        F.unix_date("_day").alias("_d"),
     )
     trailing = Window.partitionBy("media_id").orderBy("_d").rangeBetween(-window_days, -1)
     stats = series.select(

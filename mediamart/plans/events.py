@@ -316,13 +316,15 @@ def country_viewing_breakdown(spark: SparkSession, root: str) -> DataFrame:
     per = ev.groupBy("media_id", country_code("country").alias("country_code")).agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("visitor_key").alias("viewers")
     )
-    totals = per.groupBy("media_id").agg(F.sum("events").alias("_video_events"))
-    return per.join(totals, "media_id").select(
+    # The video's total comes from a window over its aggregated rows (one per
+    # country), so the events are read and deduplicated once.
+    video_events = F.sum("events").over(Window.partitionBy("media_id"))
+    return per.select(
         "media_id",
         "country_code",
         "events",
         "viewers",
-        (F.col("events") / F.col("_video_events")).cast("double").alias("share"),
+        (F.col("events") / video_events).cast("double").alias("share"),
     )
 
 
