@@ -1,8 +1,8 @@
 """Jobs that build, write, publish and register the star schema.
 
-A full refresh reads each raw feed once, keeps the narrowed events and the
-latest snapshots it reuses, writes the three tables in parallel tasks, and
-only then moves the catalog to them. Each refresh writes into a run folder of
+A full refresh builds the three tables from the raw zone, each write running
+in parallel tasks with only the columns it needs read from the raw tables,
+and only then moves the catalog to them. Each refresh writes into a run folder of
 its own; a rerun with the same run id skips tables whose write already
 committed and writes a new version of any table that stopped part way, so a
 stopped refresh resumes without leaving a table empty, partial or doubled.
