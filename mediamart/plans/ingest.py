@@ -4,8 +4,10 @@ The polling client itself is a single-machine tool; what it decides about
 each reply is a data rule, applied here to tables of replies and pages on the
 executors. A reply is judged alone. A paging run stops at its first failed,
 malformed or empty page, keeps at most a fixed number of events, and lands
-them as one batch. Runs hold a bounded number of pages, so windows per run
-stay small.
+them as one batch. A run's stop page is a grouped minimum joined back to its
+pages, and the cap keeps the first rows of each run with a rank limit applied
+before the shuffle, so even a run with very many pages is never gathered
+whole into one task.
 """
 
 from __future__ import annotations

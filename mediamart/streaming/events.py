@@ -3,9 +3,9 @@
 The raw events folder holds one file per landed batch, in a partition folder
 named by the batch (`source_file=all_events_<time>.json`), and the file
 source reads them oldest first. Every job checkpoints its progress, so a
-restart resumes where it stopped: file sinks and state stores make the typed
-table and the deduplicated stream exactly once, and keyed update logs make
-the aggregate tables exact however often a micro-batch is replayed.
+restart resumes where it stopped: the file sink makes the typed table exactly
+once, and keyed update logs make the deduplicated events and the aggregate
+tables exact however often a micro-batch is replayed.
 """
 
 from __future__ import annotations
