@@ -7,7 +7,8 @@ Every stored table keeps a mergeable state next to its visible columns:
   merging new batches is a union and one grouped sum in which only the new
   rows are shuffled, never a rescan of old events;
 * the visitor dimension keeps, per attribute, the order value of the chosen
-  row, so a new row wins only when it is earlier by the same rule;
+  row, so a new row wins only when it is earlier by the same rule; it is
+  bucketed on a hash of the visitor key, so merges do not shuffle it;
 * latest snapshots and best assets keep their whole winning row, so a merge
   is a union and the same pick.
 
@@ -193,33 +194,50 @@ def visitor_state(events: DataFrame) -> DataFrame:
     return events.groupBy(F.col("visitor_key").alias("visitor_id")).agg(*picks)
 
 
-def merge_visitor_state(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """A new row replaces a stored attribute only when it is earlier by the same order."""
-    return stored.unionByName(new).groupBy("visitor_id").agg(F.min("ip").alias("ip"), F.min("country").alias("country"))
+def with_visitor_bucket(state: DataFrame, buckets: int) -> DataFrame:
+    """Add `_vbucket`, a hash of the visitor key (null included), and spread the rows
+    into `buckets` partitions by it, the layout the stored state is bucketed on."""
+    return state.withColumn("_vbucket", F.xxhash64("visitor_id")).repartition(buckets, "_vbucket")
+
+
+def merge_visitor_state(stored: DataFrame, new: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """A new row replaces a stored attribute only when it is earlier by the same order.
+
+    The stored state is bucketed on the visitor hash and the new rows are
+    shuffled into the same buckets, so the stored state is merged in place.
+    """
+    return (
+        stored.unionByName(with_visitor_bucket(new, buckets).select(*stored.columns))
+        .groupBy("_vbucket", "visitor_id")
+        .agg(F.min("ip").alias("ip"), F.min("country").alias("country"))
+        .select(*stored.columns)
+    )
 
 
 def dim_visitor_from_state(state: DataFrame) -> DataFrame:
     return state.select("visitor_id", F.col("ip.v").alias("ip_address"), F.col("country.v").alias("country"))
 
 
-def upsert_dim_visitor(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+def upsert_dim_visitor(spark: SparkSession, root: str, cutoff=None, buckets: int | None = None) -> DataFrame:
     """Build the visitor dimension from early batches, merge the later ones (twice), return it."""
     events = read_table(spark, root, "play_events")
+    n = buckets or state_buckets(spark)
     cut = cutoff if cutoff is not None else _midpoint_batch(events)
     table = VersionedTable.under_work_root(spark, "visitor_state")
     log = MergeLog(spark, f"{table.root}_merge_log")
-    table.write(visitor_state(events.filter(F.coalesce(_batch_time() <= F.lit(cut), F.lit(True)))))
+    initial = visitor_state(events.filter(F.coalesce(_batch_time() <= F.lit(cut), F.lit(True))))
+    table.write_bucketed(with_visitor_bucket(initial, n), "_vbucket", n, STATE_DATABASE)
     log.record(cut)
     for _ in range(2):
         new = _new_batches(events, log.last())
         latest = _last_batch(new)
         if latest is None:
             continue
-        stored = table.read()
+        stored = table.read_bucketed(STATE_DATABASE)
         assert stored is not None
-        table.write(merge_visitor_state(stored, visitor_state(new)))
+        table.write_bucketed(merge_visitor_state(stored, visitor_state(new), n), "_vbucket", n, STATE_DATABASE)
         log.record(latest)
-    current = table.read()
+    current = table.read_bucketed(STATE_DATABASE)
     assert current is not None
     return dim_visitor_from_state(current)
 
