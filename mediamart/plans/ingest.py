@@ -149,7 +149,15 @@ def land_snapshots(accepted: DataFrame, raw_root: str) -> int:
     spark = accepted.sparkSession
     batch = landed_payloads(accepted)
     if _exists(spark, raw_root):
-        done = read_landed(spark, raw_root).select("request_id", "ingest_date")
+        # Only the fetch days this batch lands in can hold earlier copies; the
+        # few day values prune the landed folders, so the check does not grow
+        # with the whole raw zone.
+        days = [r[0] for r in batch.select("ingest_date").distinct().collect()]
+        done = (
+            read_landed(spark, raw_root)
+            .filter(F.col("ingest_date").isin(days))
+            .select("request_id", "ingest_date")
+        )
         batch = batch.join(done, ["request_id", "ingest_date"], "left_anti")
     if batch.isEmpty():
         return 0
