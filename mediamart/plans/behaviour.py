@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mediamart.functions.columns import iso_instant, monday_of, utc_date, written_date
 from mediamart.operators.feeds import latest_event_copies
-from mediamart.operators.graph import connected_components
+from mediamart.operators.graph import components_by_attribute
 from mediamart.operators.sessions import sessionize
 from mediamart.plans.events import media_day_activity
 from mediamart.plans.sql_parts import date_sql, dedupe_latest_sql, instant_sql
@@ -122,11 +122,10 @@ FROM c JOIN c AS s ON s.cohort_week = c.cohort_week AND s.week_offset = 0
 
 def visitor_identity_components(spark: SparkSession, root: str) -> DataFrame:
     """Visitor keys linked through shared IP addresses, grouped into connected components."""
-    work_root(spark)
     ev = _events(spark, root).filter(F.col("visitor_key").isNotNull())
     nodes = ev.select("visitor_key").distinct()
     edges = ev.filter(F.col("ip").isNotNull()).select("visitor_key", "ip")
-    return connected_components(nodes, edges, "visitor_key", "ip")
+    return components_by_attribute(nodes, edges, "visitor_key", "ip")
 
 
 def daily_play_anomalies(

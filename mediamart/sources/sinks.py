@@ -8,27 +8,26 @@ reader never sees a half-written table.
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Frees a query's shuffle files as soon as its result has been written.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in `spark.checkpoint.dir`, for checkpoints
-    and job output written under fresh run folders.
+    """The shared folder for checkpoints and for job output written under fresh run folders.
 
-    A cluster session must name one. A local session without one (a single
-    machine, as in tests) gets a scratch folder of its own.
+    The cluster names it in `spark.checkpoint.dir`; a session without that
+    setting uses a folder of its warehouse, which all executors reach too.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="mediamart-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -39,6 +38,23 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` to a fresh run folder and read it back.
+
+    Cuts the lineage, so a lost executor costs a re-read rather than a
+    recomputation, and lets Spark drop the shuffle files behind the result.
+    """
+    spark = df.sparkSession
+    path = new_run_folder(spark, label)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to `path` finished and left its success marker."""
     jvm = spark.sparkContext._jvm

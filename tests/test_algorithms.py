@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from mediamart.operators.graph import connected_components
+from mediamart.operators.graph import components_by_attribute, connected_components
 from mediamart.operators.sessions import sessionize
 from mediamart.plans import events
 from tests.conftest import data_dir
@@ -99,7 +99,7 @@ def test_components_match_union_find(spark):
     edges += [(f"c{i}", f"chain{i}") for i in range(8)] + [(f"c{i + 1}", f"chain{i}") for i in range(8)]
     edges += [("hub", f"ip{i}") for i in range(0, 90, 9)]
     all_nodes = sorted(set(nodes) | {n for n, _ in edges} | {"lonely"})
-    got = connected_components(
+    got = components_by_attribute(
         spark.createDataFrame([(n,) for n in all_nodes], "visitor_key string"),
         spark.createDataFrame(edges, "visitor_key string, ip string"),
         "visitor_key",
@@ -109,6 +109,18 @@ def test_components_match_union_find(spark):
     assert {r["visitor_key"]: (r["component_id"], r["component_size"]) for r in got} == want
 
 
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(1, 1001).selectExpr("id AS a", "id - 1 AS b")
+    got = connected_components(chain, "a", "b").collect()
+    assert {r["node"] for r in got} == set(range(1001))
+    assert {r["component"] for r in got} == {0}
+
+
+def test_components_without_edges(spark):
+    none = spark.createDataFrame([(1, 1), (None, 2)], "a long, b long")
+    assert connected_components(none, "a", "b").collect() == []
+
+
 def test_visitor_identity_components_over_odd_rows(spark):
     from mediamart.plans.behaviour import visitor_identity_components
     from mediamart.sources.tables import read_table
