@@ -66,13 +66,13 @@ def train(
     filters: int = 8,
     width: int = 5,
     chunks: int = 8,
-    epochs: int = 12,
+    steps: int = 750,
     short_share: float = 0.3,
     seed: int = 7,
 ) -> ByteConvNet:
     """Fit the network by gradient steps (Adam) on the log loss, reweighted to the share `prior` of label 1.
 
-    Each epoch reads up to `chunks` chunks of every sampled document, drawn anew
+    Each step reads up to `chunks` chunks of 32 sampled documents, drawn anew
     from its whole length, so the cost is bounded however long the texts are.
     """
     rng = np.random.default_rng(seed)
@@ -91,9 +91,9 @@ def train(
     }
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in params.items()}
     step, batch = 0, 32
-    for epoch in range(epochs):
+    while step < steps:
         order = rng.permutation(len(y))
-        rate = 0.02 * (1 - epoch / epochs) + 0.001
+        rate = 0.02 * (1 - step / steps) + 0.001
         for first in range(0, len(order), batch):
             rows = order[first : first + batch]
             pieces, owner = [], []

@@ -96,6 +96,29 @@ def _vector(words: Counter[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return distinct, np.bincount(at, values, len(distinct)) if len(distinct) else np.zeros(0)
 
 
+def _evidence(slots: list[np.ndarray], y: np.ndarray, least: float = 3.0) -> np.ndarray:
+    """How far each slot's share of toxic texts lies from its share of others, in standard errors beyond `least`.
+
+    Slots within `least` standard errors get 0 and take no part: with few
+    labels, most differences are chance.
+    """
+    toxic, other = (
+        np.bincount(np.concatenate([s for s, label in zip(slots, y, strict=True) if label == value]), minlength=WIDTH)
+        for value in (1, 0)
+    )
+    n_toxic, n_other = y.sum(), len(y) - y.sum()
+    share = (toxic + other + 0.5) / (len(y) + 1)
+    error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_other))
+    apart = (toxic / n_toxic - other / n_other) / error
+    return np.sign(apart) * np.maximum(np.abs(apart) - least, 0)
+
+
+def _telling(vector: tuple[np.ndarray, np.ndarray], evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    slots, values = vector
+    used = evidence[slots] != 0
+    return slots[used], values[used] * evidence[slots[used]]
+
+
 def swapped(words: Counter[bytes], terms: Sequence[Sequence[str]]) -> Counter[bytes] | None:
     """The same text about another group: each identity term becomes the next of its row; None without any."""
     following = {a.encode(): row[(i + 1) % len(row)].encode() for row in terms for i, a in enumerate(row)}
@@ -114,7 +137,7 @@ def train(
     penalty: float = 5.0,
     toxic_weight: float = 2.0,
     terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
-    epochs: int = 12,
+    steps: int = 36_000,
     seed: int = 5,
 ) -> WordModel:
     """Fit the model by adaptive gradient steps on the log loss plus `penalty` times the squared score change."""
@@ -125,14 +148,16 @@ def train(
     balance = np.where(y == 1, toxic_weight * prior / y.mean(), (1 - prior) / (1 - y.mean()))
     counted = [words_of(t) for t in texts]
     vectors = [_vector(words) for words in counted]
-    others = [_vector(other) if (other := swapped(words, terms)) else None for words in counted]
+    evidence = _evidence([slots for slots, _ in vectors], y)
+    vectors = [_telling(vector, evidence) for vector in vectors]
+    others = [_telling(_vector(other), evidence) if (other := swapped(words, terms)) else None for words in counted]
     rng = np.random.default_rng(seed)
 
     def move(slots: np.ndarray, gradient: np.ndarray) -> None:
         squares[slots] += gradient * gradient
         weights[slots] -= 0.2 * gradient / np.sqrt(squares[slots])
 
-    for _ in range(epochs):
+    for _ in range(-(-steps // len(y))):
         for i in rng.permutation(len(y)):
             slots, values = vectors[i]
             logit = intercept + weights[slots] @ values
@@ -146,7 +171,7 @@ def train(
                 change[np.searchsorted(both, slots)] += values
                 change[np.searchsorted(both, other_slots)] -= other_values
                 move(both, 2 * penalty * (weights[both] @ change) * change)
-    return WordModel(weights.astype(np.float32), float(intercept))
+    return WordModel((weights * evidence).astype(np.float32), float(intercept))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> WordModel:
