@@ -20,7 +20,7 @@ from mediamart.llm.common import map_texts, table
 #: Marks the beginning of a word in the vocabulary.
 WORD_START = "▁"
 #: Trie nodes and words a task keeps before it starts afresh.
-MAX_NODES = 400_000
+MAX_NODES = 800_000
 
 
 class WordTrie(dict):
@@ -28,20 +28,22 @@ class WordTrie(dict):
 
     def __init__(self, scores: dict[str, float], longest: int, byte_score: float) -> None:
         super().__init__()
-        self.scores, self.longest, self.byte_score = scores, longest, byte_score
+        # Endings of pieces are listed too, so that a search for pieces stops where no longer one can follow.
+        self.scores = {piece[at:]: -math.inf for piece in scores for at in range(1, len(piece))} | scores
+        self.longest, self.byte_score = longest, byte_score
         self.clear_trie()
 
     def clear_trie(self) -> None:
         """Forget all words and prefixes."""
         self.clear()
-        self.next: dict[tuple[int, str], int] = {}
+        self.next: dict[int, int] = {}
         self.best, self.tokens = [0.0], [0]
 
     def __missing__(self, word: bytes) -> int:
         text = WORD_START + word.decode("utf-8", "replace")
         path = [0]
         for end, letter in enumerate(text, 1):
-            step = (path[-1], letter)
+            step = path[-1] << 21 | ord(letter)
             node = self.next.get(step)
             if node is None:
                 node = self.next[step] = len(self.best)
@@ -56,11 +58,12 @@ class WordTrie(dict):
         best, tokens = self.best[path[-1]] + size * self.byte_score, self.tokens[path[-1]] + size
         for length in range(1, len(tail) + 1):
             piece = self.scores.get(tail[-length:])
-            if piece is not None:
-                before = path[-length]
-                total = self.best[before] + piece
-                if total > best or total == best and self.tokens[before] + 1 < tokens:
-                    best, tokens = total, self.tokens[before] + 1
+            if piece is None:
+                break
+            before = path[-length]
+            total = self.best[before] + piece
+            if total > best or total == best and self.tokens[before] + 1 < tokens:
+                best, tokens = total, self.tokens[before] + 1
         self.best.append(best)
         self.tokens.append(tokens)
 
