@@ -81,8 +81,8 @@ def hours_between(later: Column | str, earlier: Column | str) -> Column:
 
 
 def country_code(country: Column | str) -> Column:
-    """Country trimmed and upper-cased; null when empty after trimming."""
-    code = F.upper(F.trim(_col(country)))
+    """Country without surrounding white space and upper-cased; null when empty after trimming."""
+    code = F.upper(F.regexp_replace(_col(country), r"^\s+|\s+$", ""))
     return F.when(code != F.lit(""), code)
 
 

@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A JSON scalar written alone: a number, true, false or null.
-_JSON_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
 _NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -29,18 +27,14 @@ def judged_body(body: Column | str) -> Column:
     b = F.col(body) if isinstance(body, str) else body
 
     def parsed(raw: Column) -> Column:
-        return F.struct(raw.alias("raw"), F.schema_of_variant(raw).alias("kind"), F.trim(b).alias("trimmed"))
+        return F.struct(raw.alias("raw"), F.schema_of_variant(raw).alias("kind"))
 
     def checked(x: Column) -> Column:
-        kind, trimmed = x.getField("kind"), x.getField("trimmed")
-        # The variant parser stops after the first value, so also require that
-        # the text ends where that value ends.
-        complete = (
-            F.when(kind.startswith("OBJECT"), trimmed.endswith("}"))
-            .when(kind.startswith("ARRAY"), trimmed.endswith("]"))
-            .when(kind == F.lit("STRING"), trimmed.endswith('"'))
-            .otherwise(trimmed.rlike(_JSON_SCALAR))
-        )
+        kind = x.getField("kind")
+        # The variant parser stops after the first value. Placed in an array, the
+        # body is complete exactly when an element after it is still found.
+        ended = F.get_json_object(F.concat(F.lit("["), b, F.lit(',"~end~"]')), "$[1]")
+        complete = F.coalesce(ended == F.lit("~end~"), F.lit(False))
         return _let(
             F.struct(F.when(complete, x.getField("raw")).alias("json"), F.when(complete, kind).alias("kind")),
             lambda y: F.struct(y.getField("json").alias("json"), y.getField("kind").alias("kind"),
@@ -79,7 +73,7 @@ def reply_reason(status: Column | str, body: Column | str) -> Column:
     return _let(
         judged_body(b),
         lambda j: F.when(s.isNull() | (s != F.lit(200)), F.lit("http_status"))
-        .when(b.isNull() | (F.trim(b) == F.lit("")), F.lit("no_body"))
+        .when(b.isNull() | b.rlike(r"^\s*$"), F.lit("no_body"))
         .when(j.getField("json").isNull(), F.lit("malformed_json"))
         .when(_empty_payload(j), F.lit("empty_payload")),
     )
