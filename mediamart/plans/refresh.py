@@ -213,22 +213,18 @@ def register_analytics_tables(spark: SparkSession, raw_root: str, database: str
     return out_df
 
 
-def by_date_layout(fact: DataFrame, files_per_date: int = 4) -> DataFrame:
-    """Spread each event day over at most `files_per_date` write tasks.
+def by_date_layout(fact: DataFrame) -> DataFrame:
+    """Bring each event day together for writing; adaptive execution splits a busy day by its size.
 
-    Without this every write task would hold every day and write one small
-    file per day; with it a day gets a few files and a busy day still spreads
-    over several tasks.
+    Without this every write task would hold every day and write one small file per day.
     """
-    bucket = F.pmod(F.xxhash64("media_id", "visitor_id"), F.lit(files_per_date))
-    return fact.repartition("date", bucket)
+    return fact.hint("rebalance", "date")
 
 
-def write_fact_partitioned_by_date(spark: SparkSession, raw_root: str, files_per_date: int = 4) -> DataFrame:
-    """Write the fact partitioned by event day, register it, and read it back through SQL."""
+def write_fact_partitioned_by_date(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Write the fact partitioned by event day, register it, and read the written version back."""
     root = f"{new_run_folder(spark, 'fact_by_date')}/fact_media_engagement"
-    fact = by_date_layout(_fact(spark, raw_root, dedupe=False), files_per_date)
+    fact = by_date_layout(_fact(spark, raw_root, dedupe=False))
     path = replace_table(fact, root, partition_by=["date"])
     register_table(spark, "mediamart_by_date", "fact_media_engagement", path, partitioned_by=["date"])
-    back = spark.table("`mediamart_by_date`.`fact_media_engagement`")
-    return back.select(*star.FACT_COLUMNS)
+    return spark.read.schema(fact.schema).parquet(path).select(*star.FACT_COLUMNS)

@@ -70,7 +70,7 @@ def test_partitioned_fact_layout_bounds_files_per_day(spark, scratch):
         read_table(spark, root, "media_stats"),
         read_table(spark, root, "media_engagement"),
     )
-    path = replace_table(by_date_layout(fact, 2), os.path.join(scratch, "fact"), partition_by=["date"])
+    path = replace_table(by_date_layout(fact), os.path.join(scratch, "fact"), partition_by=["date"])
     days = [d for d in os.listdir(path) if d.startswith("date=")]
     assert days
     for d in days:
