@@ -18,10 +18,11 @@ SNAPSHOT_FILE_PATTERN = r"([a-z0-9]+)_(\d{4}-\d{2}-\d{2}T\d{2}-\d{2}-\d{2})\.jso
 # A file name that is exactly a clean key, time and extension.
 CLEAN_SNAPSHOT_FILE_PATTERN = r"^[a-z0-9]+_\d{4}-\d{2}-\d{2}T\d{2}-\d{2}-\d{2}\.json$"
 
-# ISO-8601 receive instants: date, 'T', time, optional fraction, optional Z or
-# numeric offset. Anything else (text, empty, date only) does not parse.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-_OFFSET_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 receive instants: date, 'T', time to the minute or finer, then nothing, 'Z' or
+# a numeric offset (+05, +0500 or +05:00). Anything else (text, empty, date only) does not parse.
+ISO_INSTANT_PATTERN = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?(?:Z|([+-]\d{2}):?(\d{2})?)?$"
+# The usual spelling, which is parsed as it stands.
+_FULL_INSTANT_PATTERN = r"T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 _ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 # Delivery asset types in order of preference; anything else ranks after them.
@@ -53,10 +54,16 @@ def is_clean_snapshot_file(file_name: Column | str) -> Column:
 
 
 def iso_instant(text: Column | str) -> Column:
-    """Parse an ISO-8601 time as an instant; a missing offset means UTC."""
+    """Parse an ISO-8601 time as an instant; a missing offset means UTC, missing seconds mean zero."""
     c = _col(text)
-    with_offset = F.when(c.rlike(_OFFSET_SUFFIX), c).otherwise(F.concat(c, F.lit("Z")))
-    return F.when(c.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(with_offset, F.lit(_ISO_FORMAT)))
+
+    def part(group: int, default: str) -> Column:
+        found = F.regexp_extract(c, ISO_INSTANT_PATTERN, group)
+        return F.when(found != F.lit(""), found).otherwise(F.lit(default))
+
+    spelled_out = F.concat(part(1, ""), part(2, ":00"), part(3, "+00"), F.lit(":"), part(4, "00"))
+    full = F.when(c.rlike(_FULL_INSTANT_PATTERN), c).otherwise(spelled_out)
+    return F.when(c.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(full, F.lit(_ISO_FORMAT)))
 
 
 def written_date(text: Column | str) -> Column:

@@ -2,10 +2,9 @@
 
 A landing job keeps a reply only when its status is 200 and its body is a
 complete JSON value that is not empty or false. The checks run on executors,
-one reply at a time, so one bad reply never affects another. The body is
-parsed once per row into a variant, bound with a one-element `transform`, so
-the rules that read its kind and canonical text never parse it again, even
-after the optimizer inlines them into a filter.
+one reply at a time, so one bad reply never affects another. Each body is
+parsed once per row and the result bound with a one-element `transform`, so the
+rules never parse it again, even after the optimizer inlines them into a filter.
 """
 
 from __future__ import annotations
@@ -13,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+# Standard JSON only: Spark's reader otherwise also takes single quotes and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_END = "~end~"
 
 
 def _let(value: Column, body) -> Column:
@@ -22,47 +24,36 @@ def _let(value: Column, body) -> Column:
 
 
 def judged_body(body: Column | str) -> Column:
-    """struct(json, kind, text): the body as a variant (null unless it is complete JSON),
-    its variant type and its canonical JSON text, from a single parse."""
-    b = F.col(body) if isinstance(body, str) else body
-
-    def parsed(raw: Column) -> Column:
-        return F.struct(raw.alias("raw"), F.schema_of_variant(raw).alias("kind"))
+    """struct(opening, text): the first character of a complete JSON body and its value as
+    text (strings without their quotes); both null unless the body is exactly one JSON value.
 
-    def checked(x: Column) -> Column:
-        kind = x.getField("kind")
-        # The variant parser stops after the first value. Placed in an array, the
-        # body is complete exactly when an element after it is still found.
-        ended = F.get_json_object(F.concat(F.lit("["), b, F.lit(',"~end~"]')), "$[1]")
-        complete = F.coalesce(ended == F.lit("~end~"), F.lit(False))
-        return _let(
-            F.struct(F.when(complete, x.getField("raw")).alias("json"), F.when(complete, kind).alias("kind")),
-            lambda y: F.struct(y.getField("json").alias("json"), y.getField("kind").alias("kind"),
-                               F.to_json(y.getField("json")).alias("text")),
-        )
-
-    return _let(_let(F.try_parse_json(b), parsed), checked)
+    A parser stops after the first value, so the body is read as the first element of
+    an array: it is complete exactly when the element placed after it comes second.
+    Objects with a repeated key are complete.
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    items = F.from_json(F.concat(F.lit("["), b, F.lit(f',"{_END}"]')), "array<string>", STRICT_JSON)
+    return _let(
+        items,
+        lambda x: F.when(
+            (F.size(x) == 2) & (F.get(x, F.lit(1)) == F.lit(_END)),
+            F.struct(F.regexp_extract(b, r"^\s*(\S)", 1).alias("opening"), F.get(x, F.lit(0)).alias("text")),
+        ),
+    )
 
 
-def with_parsed_body(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add `_json`, `_kind` and `_text` from one parse of the body."""
-    return (
-        df.withColumn("_judged", judged_body(body))
-        .withColumn("_json", F.col("_judged.json"))
-        .withColumn("_kind", F.col("_judged.kind"))
-        .withColumn("_text", F.col("_judged.text"))
-        .drop("_judged")
-    )
+def is_json_object(body: Column | str) -> Column:
+    """True when the body is one complete JSON object."""
+    return F.coalesce(judged_body(body).getField("opening") == F.lit("{"), F.lit(False))
 
 
 def _empty_payload(j: Column) -> Column:
     """True for {}, [], null, false, numeric zero and the empty string."""
-    kind, text, v = j.getField("kind"), j.getField("text"), j.getField("json")
-    numeric = kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
+    opening, text = j.getField("opening"), j.getField("text")
     return (
-        F.is_variant_null(v)
-        | text.isin("{}", "[]", "false", '""')
-        | (numeric & (F.try_variant_get(v, "$", "double") == F.lit(0.0)))
+        text.isNull()
+        | F.concat(opening, text).isin("{{}", "[[]", "ffalse", '"')
+        | (opening.rlike("[-0-9]") & F.coalesce(text.try_cast("double") == F.lit(0.0), F.lit(False)))
     )
 
 
@@ -74,7 +65,7 @@ def reply_reason(status: Column | str, body: Column | str) -> Column:
         judged_body(b),
         lambda j: F.when(s.isNull() | (s != F.lit(200)), F.lit("http_status"))
         .when(b.isNull() | b.rlike(r"^\s*$"), F.lit("no_body"))
-        .when(j.getField("json").isNull(), F.lit("malformed_json"))
+        .when(j.isNull(), F.lit("malformed_json"))
         .when(_empty_payload(j), F.lit("empty_payload")),
     )
 
@@ -90,10 +81,7 @@ def page_stop_reason(status: Column | str, body: Column | str) -> Column:
     return _let(
         judged_body(body),
         lambda j: F.when(s.isNull() | (s != F.lit(200)), F.lit("http_status"))
-        .when(
-            j.getField("json").isNull() | ~F.coalesce(j.getField("kind").startswith("ARRAY"), F.lit(False)),
-            F.lit("malformed_body"),
-        )
+        .when(j.isNull() | (j.getField("opening") != F.lit("[")), F.lit("malformed_body"))
         .when(j.getField("text") == F.lit("[]"), F.lit("empty_page")),
     )
 

@@ -18,10 +18,27 @@ from mediamart.operators.picks import best_per_key, latest_per_key
 
 
 def keyed_snapshots(df: DataFrame) -> DataFrame:
-    """Add the video key and UTC snapshot time carried by each row's file name."""
-    return df.withColumn("media_id", snapshot_key("source_file")).withColumn(
-        "snapshot_ts", snapshot_time("source_file")
-    )
+    """Snapshots with their video key and UTC time: the ones they landed with, else those
+    carried by each row's file name."""
+    keyed = df if "media_id" in df.columns else df.withColumn("media_id", snapshot_key("source_file"))
+    return timed_snapshots(keyed)
+
+
+def timed_snapshots(df: DataFrame) -> DataFrame:
+    """Snapshots with their UTC time: the one they landed with, else that of their file name."""
+    return df if "snapshot_ts" in df.columns else df.withColumn("snapshot_ts", snapshot_time("source_file"))
+
+
+def landing_midpoint(df: DataFrame):
+    """The time halfway between the first and last landed file, or None when no name holds a time."""
+    t = snapshot_time("source_file")
+    row = df.agg(F.min(t).alias("first"), F.max(t).alias("last")).first()
+    return None if row["first"] is None else row["first"] + (row["last"] - row["first"]) / 2
+
+
+def landed_by(df: DataFrame, time) -> DataFrame:
+    """Rows of files landed up to `time`; files without a time in their name count as landed."""
+    return df.filter(F.coalesce(snapshot_time("source_file") <= F.lit(time).cast("timestamp"), F.lit(True)))
 
 
 def latest_snapshots(df: DataFrame, key: str = "media_id") -> DataFrame:
@@ -51,14 +68,9 @@ def latest_engagement(engagement: DataFrame) -> DataFrame:
     )
 
 
-def timed_metadata(metadata: DataFrame) -> DataFrame:
-    """Metadata snapshots with the UTC poll time of their file name."""
-    return metadata.withColumn("snapshot_ts", snapshot_time("source_file"))
-
-
 def latest_metadata(metadata: DataFrame) -> DataFrame:
     """Newest metadata snapshot per hashed_id, kept whole."""
-    return latest_snapshots(timed_metadata(metadata), key="hashed_id")
+    return latest_snapshots(timed_snapshots(metadata), key="hashed_id")
 
 
 def explode_assets(metadata: DataFrame) -> DataFrame:
@@ -68,7 +80,7 @@ def explode_assets(metadata: DataFrame) -> DataFrame:
     nulls ranked last.
     """
     return (
-        timed_metadata(metadata)
+        timed_snapshots(metadata)
         .select(
             "source_file",
             "hashed_id",

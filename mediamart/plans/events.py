@@ -82,10 +82,11 @@ def split_bad_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_bad_events(spark: SparkSession, root: str) -> DataFrame:
-    """Write the quarantined events to their own table and return it."""
-    _, bad = split_bad_events(_events(spark, root))
-    path = replace_table(bad, f"{new_run_folder(spark, 'quarantine')}/quarantined_events")
-    return spark.read.parquet(path)
+    """Write placeable events and quarantined events to a table each; return the quarantined ones."""
+    good, bad = split_bad_events(_events(spark, root))
+    folder = new_run_folder(spark, "quarantine")
+    replace_table(good, f"{folder}/placeable_events")
+    return spark.read.parquet(replace_table(bad, f"{folder}/quarantined_events"))
 
 
 QUARANTINE_BAD_EVENTS_SQL = f"""

@@ -12,17 +12,29 @@ Every stored table keeps a mergeable state next to its visible columns:
 * latest snapshots and best assets keep their whole winning row, so a merge
   is a union and the same pick.
 
-Each merge writes a new committed version and records the newest batch it
-merged; running it again with the same batches merges nothing twice.
+Each merge of events first writes the names of the batch files it covers, then the
+new state under the same version number. The names count only once that state has
+committed, so a merge that stops at any point leaves the old state with its old
+names, and running it again merges every batch exactly once, however late it lands.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mediamart.functions.columns import iso_instant, snapshot_time, written_date
-from mediamart.operators.feeds import best_assets, explode_assets, latest_snapshots, latest_stats
+from mediamart.operators.feeds import (
+    best_assets,
+    explode_assets,
+    landed_by,
+    landing_midpoint,
+    latest_snapshots,
+    latest_stats,
+)
 from mediamart.plans import star
 from mediamart.sources.tables import read_table
 from mediamart.sources.versioned import VersionedTable
@@ -91,93 +103,71 @@ def fact_from_state(state: DataFrame, stats: DataFrame, engagement: DataFrame) -
     return star.enrich_fact(daily, stats, engagement)
 
 
-def _batch_time() -> Column:
-    return snapshot_time("source_file")
-
-
-def _new_batches(events: DataFrame, after: object | None) -> DataFrame:
-    """Rows of batches landed after `after`; rows without a batch time count as already seen."""
-    if after is None:
-        return events
-    return events.filter(_batch_time() > F.lit(after))
-
-
-def _last_batch(events: DataFrame):
-    row = events.agg(F.max(_batch_time()).alias("m")).first()
-    return None if row is None else row["m"]
-
+@dataclass(frozen=True)
+class StateKind:
+    """How one kind of event state is built, merged and laid out in buckets."""
 
-class MergeLog:
-    """The newest batch time merged into a stored table, as a versioned one-row table."""
+    summarise: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame, DataFrame, int], DataFrame]
+    arrange: Callable[[DataFrame, int], DataFrame]
+    bucket_column: str
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.table = VersionedTable(spark, root)
 
-    def last(self):
-        df = self.table.read()
-        if df is None:
-            return None
-        row = df.first()
-        return None if row is None else row["last_batch_ts"]
+FACT_STATE = StateKind(fact_state, merge_fact_state, with_grain, "_grain")
 
-    def record(self, ts) -> None:
-        self.table.write(self.spark.createDataFrame([(ts,)], "last_batch_ts timestamp"))
 
+def merged_batches(state: VersionedTable) -> VersionedTable:
+    """The batch files each version of an event state covers, under the state's version numbers."""
+    return VersionedTable(state.spark, f"{state.root}_batches")
 
-def write_fact_state(state_table: VersionedTable, state: DataFrame, buckets: int = STATE_BUCKETS) -> None:
-    """Store a fact state as the next version, bucketed on its key hash."""
-    if "_grain" not in state.columns:
-        state = with_grain(state, buckets)
-    state_table.write_bucketed(state, "_grain", buckets, STATE_DATABASE)
 
+def merge_new_events(events: DataFrame, state: VersionedTable, kind: StateKind, buckets: int) -> DataFrame:
+    """Merge the batch files that the stored state does not cover yet; returns the current state.
 
-def merge_new_events(
-    spark: SparkSession, events: DataFrame, state_table: VersionedTable, log: MergeLog, buckets: int = STATE_BUCKETS
-) -> DataFrame | None:
-    """Merge batches newer than the log into the stored fact state; returns the new state."""
-    new = _new_batches(events, log.last())
-    latest = _last_batch(new)
-    stored = state_table.read_bucketed(STATE_DATABASE)
-    if latest is None and stored is not None:
+    A merge may use another bucket count than the last one, which lays the state out anew.
+    """
+    log = merged_batches(state)
+    stored = state.read_bucketed(STATE_DATABASE)
+    covered = log.read_version(state.current_version())
+    new = events
+    if covered is not None:
+        new = events.join(covered, events["source_file"].eqNullSafe(covered["source_file"]), "left_anti")
+    if stored is not None and new.isEmpty():
         return stored
-    merged = fact_state(new) if stored is None else merge_fact_state(stored, fact_state(new), buckets)
-    write_fact_state(state_table, merged, buckets)
-    if latest is not None:
-        log.record(latest)
-    return state_table.read_bucketed(STATE_DATABASE)
-
-
-def _midpoint_batch(events: DataFrame):
-    """A cutoff between the first and last batch landing times."""
-    row = events.agg(F.min(_batch_time()).alias("lo"), F.max(_batch_time()).alias("hi")).first()
-    return row["lo"] + (row["hi"] - row["lo"]) / 2
+    files = new.select("source_file").distinct()
+    version = max(state.next_version(), log.next_version())
+    log.write(files if covered is None else covered.unionByName(files), version=version)
+    partials = kind.summarise(new)
+    merged = kind.arrange(partials, buckets) if stored is None else kind.combine(stored, partials, buckets)
+    state.write_bucketed(merged, kind.bucket_column, buckets, STATE_DATABASE, version=version)
+    current = state.read_bucketed(STATE_DATABASE)
+    assert current is not None
+    return current
 
 
 def state_buckets(spark: SparkSession) -> int:
-    """Bucket count for a new fact state: the session's shuffle partition count,
-    which a cluster sizes to its data. A state keeps its count for its lifetime."""
+    """Bucket count for an event state: the session's shuffle partition count, which a
+    cluster sizes to its data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", str(STATE_BUCKETS)))
 
 
+def _merge_in_two_steps(events: DataFrame, name: str, kind: StateKind, cutoff, buckets: int | None) -> DataFrame:
+    """State of the batches landed by `cutoff`, then merged with all others, then once more (a no-op)."""
+    spark = events.sparkSession
+    state = VersionedTable.under_work_root(spark, name)
+    early = landed_by(events, cutoff if cutoff is not None else landing_midpoint(events))
+    n = buckets or state_buckets(spark)
+    merge_new_events(early, state, kind, n)
+    merge_new_events(events, state, kind, n)
+    return merge_new_events(events, state, kind, n)
+
+
 def incremental_fact_merge(spark: SparkSession, root: str, cutoff=None, buckets: int | None = None) -> DataFrame:
     """Build the fact from batches up to `cutoff`, merge all later batches, merge again
     (a no-op), and return the fact; it equals a full rebuild."""
     events = read_table(spark, root, "play_events")
-    stats = read_table(spark, root, "media_stats")
-    engagement = read_table(spark, root, "media_engagement")
-    n = buckets or state_buckets(spark)
-    cut = cutoff if cutoff is not None else _midpoint_batch(events)
-    state = VersionedTable.under_work_root(spark, "fact_state")
-    log = MergeLog(spark, f"{state.root}_merge_log")
-    initial = events.filter(F.coalesce(_batch_time() <= F.lit(cut), F.lit(True)))
-    write_fact_state(state, fact_state(initial), n)
-    log.record(cut)
-    for _ in range(2):
-        merge_new_events(spark, events, state, log, n)
-    current = state.read_bucketed(STATE_DATABASE)
-    assert current is not None
-    return fact_from_state(current, stats, engagement)
+    state = _merge_in_two_steps(events, "fact_state", FACT_STATE, cutoff, buckets)
+    return fact_from_state(state, read_table(spark, root, "media_stats"), read_table(spark, root, "media_engagement"))
 
 
 # --- visitor dimension ------------------------------------------------------------
@@ -218,28 +208,13 @@ def dim_visitor_from_state(state: DataFrame) -> DataFrame:
     return state.select("visitor_id", F.col("ip.v").alias("ip_address"), F.col("country.v").alias("country"))
 
 
+VISITOR_STATE = StateKind(visitor_state, merge_visitor_state, with_visitor_bucket, "_vbucket")
+
+
 def upsert_dim_visitor(spark: SparkSession, root: str, cutoff=None, buckets: int | None = None) -> DataFrame:
     """Build the visitor dimension from early batches, merge the later ones (twice), return it."""
     events = read_table(spark, root, "play_events")
-    n = buckets or state_buckets(spark)
-    cut = cutoff if cutoff is not None else _midpoint_batch(events)
-    table = VersionedTable.under_work_root(spark, "visitor_state")
-    log = MergeLog(spark, f"{table.root}_merge_log")
-    initial = visitor_state(events.filter(F.coalesce(_batch_time() <= F.lit(cut), F.lit(True))))
-    table.write_bucketed(with_visitor_bucket(initial, n), "_vbucket", n, STATE_DATABASE)
-    log.record(cut)
-    for _ in range(2):
-        new = _new_batches(events, log.last())
-        latest = _last_batch(new)
-        if latest is None:
-            continue
-        stored = table.read_bucketed(STATE_DATABASE)
-        assert stored is not None
-        table.write_bucketed(merge_visitor_state(stored, visitor_state(new), n), "_vbucket", n, STATE_DATABASE)
-        log.record(latest)
-    current = table.read_bucketed(STATE_DATABASE)
-    assert current is not None
-    return dim_visitor_from_state(current)
+    return dim_visitor_from_state(_merge_in_two_steps(events, "visitor_state", VISITOR_STATE, cutoff, buckets))
 
 
 # --- latest stats and the video dimension ---------------------------------------------
@@ -250,23 +225,17 @@ def merge_latest(stored: DataFrame, new: DataFrame, key: str = "media_id") -> Da
     return latest_snapshots(stored.unionByName(new.select(*stored.columns)), key=key)
 
 
-def _snapshot_cut(df: DataFrame):
-    t = snapshot_time("source_file")
-    row = df.agg(F.min(t).alias("lo"), F.max(t).alias("hi")).first()
-    return row["lo"] + (row["hi"] - row["lo"]) / 2
-
-
-def _snapshot_slices(df: DataFrame, cut) -> list[DataFrame]:
+def _snapshot_slices(df: DataFrame) -> list[DataFrame]:
     """Early files, then later files, then files whose name carries no time (late arrivals)."""
-    t = snapshot_time("source_file")
-    return [df.filter(t <= F.lit(cut)), df.filter(t > F.lit(cut)), df.filter(t.isNull())]
+    t, cut = snapshot_time("source_file"), F.lit(landing_midpoint(df)).cast("timestamp")
+    return [df.filter(t <= cut), df.filter(t > cut), df.filter(t.isNull())]
 
 
 def upsert_latest_stats(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the latest-stats table through three merges of arriving files; returns it."""
     stats = read_table(spark, root, "media_stats")
     table = VersionedTable.under_work_root(spark, "latest_stats")
-    for part in _snapshot_slices(stats, _snapshot_cut(stats)):
+    for part in _snapshot_slices(stats):
         stored = table.read()
         new = latest_stats(part)
         table.write(new if stored is None else merge_latest(stored, new))
@@ -286,8 +255,8 @@ def upsert_dim_media(spark: SparkSession, root: str) -> DataFrame:
     assets_table = VersionedTable.under_work_root(spark, "best_assets")
     stats_table = VersionedTable(spark, f"{assets_table.root}_latest_stats")
     dim_table = VersionedTable(spark, f"{assets_table.root}_dim_media")
-    meta_parts = _snapshot_slices(metadata, _snapshot_cut(metadata))
-    stats_parts = _snapshot_slices(stats, _snapshot_cut(stats))
+    meta_parts = _snapshot_slices(metadata)
+    stats_parts = _snapshot_slices(stats)
     for meta_part, stats_part in zip(meta_parts, stats_parts):
         new_assets = best_assets(explode_assets(meta_part))
         stored_assets = assets_table.read()

@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
 from mediamart.functions.columns import utc_date, utc_second
-from mediamart.functions.replies import with_page_stop_reason, with_parsed_body, with_reply_reason
-from mediamart.schemas import EVENT_OBJECT
-from mediamart.sources.sinks import new_run_folder
+from mediamart.functions.replies import STRICT_JSON, is_json_object, with_page_stop_reason, with_reply_reason
+from mediamart.schemas import EVENT_OBJECT, PLAY_EVENTS
+from mediamart.sources.sinks import exists, new_run_folder
 from mediamart.sources.tables import read_table, scan_json_batches, scan_json_snapshots
 
 EVENTS_PER_RUN = 100
@@ -86,24 +86,24 @@ def reply_error_rates(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _typed_field(v: Column, name: str, kind: str) -> Column:
-    """A payload field of the declared kind, else null; integers out of range are null."""
-    raw = F.variant_get(v, f"$.{name}", "variant")
-    k = F.schema_of_variant(raw)
+def typed_value(value: Column, kind: str) -> Column:
+    """A JSON value (variant) as the declared kind, else null; integers out of range are null."""
+    k = F.schema_of_variant(value)
     if kind == "bigint":
         integral = k.isin(*_INTEGER_KINDS) | k.rlike(r"^DECIMAL\(\d+,0\)$")
-        return F.when(integral, F.try_variant_get(raw, "$", "bigint"))
+        return F.when(integral, F.try_variant_get(value, "$", "bigint"))
     if kind == "double":
         numeric = k.isin(*_INTEGER_KINDS, "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
-        return F.when(numeric, F.try_variant_get(raw, "$", "double"))
-    return F.when(k == F.lit("STRING"), F.try_variant_get(raw, "$", "string"))
+        return F.when(numeric, F.try_variant_get(value, "$", "double"))
+    return F.when(k == F.lit("STRING"), F.try_variant_get(value, "$", "string"))
 
 
 def reply_feed_rows(accepted: DataFrame) -> DataFrame:
     """Typed snapshot-feed rows of accepted replies whose body is a JSON object."""
-    objects = with_parsed_body(accepted).filter(F.col("_kind").startswith("OBJECT"))
+    declared = ", ".join(f"{name} variant" for name in FEED_FIELDS)
+    objects = accepted.filter(is_json_object("body")).withColumn("_fields", F.from_json("body", declared, STRICT_JSON))
     fields = [
-        F.when(F.col("feed").isin(*feeds), _typed_field(F.col("_json"), name, kind)).cast(kind).alias(name)
+        F.when(F.col("feed").isin(*feeds), typed_value(F.col(f"_fields.{name}"), kind)).cast(kind).alias(name)
         for name, (kind, feeds) in FEED_FIELDS.items()
     ]
     return objects.select(
@@ -119,16 +119,20 @@ def reply_payload_to_feed_rows(spark: SparkSession, root: str) -> DataFrame:
 # --- landing ----------------------------------------------------------------------
 
 LANDED_SCHEMA = (
-    "request_id string, media_id string, snapshot_ts timestamp, payload string, feed string, ingest_date date"
+    "request_id string, media_id string, snapshot_ts timestamp, fetched_at timestamp, payload string, "
+    "feed string, ingest_date date"
 )
+# Times keep their microseconds in the landed files.
+_LANDED_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def landed_payloads(accepted: DataFrame) -> DataFrame:
-    """Accepted replies in the landed layout: key and UTC fetch second as columns."""
+    """Accepted replies in the landed layout: key, UTC fetch second and exact fetch time as columns."""
     return accepted.select(
         "request_id",
         "media_id",
         utc_second("fetched_at").alias("snapshot_ts"),
+        "fetched_at",
         F.col("body").alias("payload"),
         "feed",
         utc_date("fetched_at").alias("ingest_date"),
@@ -136,8 +140,14 @@ def landed_payloads(accepted: DataFrame) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Read back landed payloads, one folder per feed and fetch day, with each row's file."""
-    return scan_json_snapshots(spark, raw_root, StructType.fromDDL(LANDED_SCHEMA))
+    """Read back landed payloads, one folder per feed and fetch day, with each row's file.
+
+    A landing that has written nothing yet reads as no rows.
+    """
+    schema = StructType.fromDDL(LANDED_SCHEMA)
+    if not exists(spark, raw_root):
+        return spark.createDataFrame([], schema.add("source_file", "string"))
+    return scan_json_snapshots(spark, raw_root, schema)
 
 
 def land_snapshots(accepted: DataFrame, raw_root: str) -> int:
@@ -148,7 +158,7 @@ def land_snapshots(accepted: DataFrame, raw_root: str) -> int:
     """
     spark = accepted.sparkSession
     batch = landed_payloads(accepted)
-    if _exists(spark, raw_root):
+    if exists(spark, raw_root):
         # Only the fetch days this batch lands in can hold earlier copies; the
         # few day values prune the landed folders, so the check does not grow
         # with the whole raw zone.
@@ -161,15 +171,20 @@ def land_snapshots(accepted: DataFrame, raw_root: str) -> int:
         batch = batch.join(done, ["request_id", "ingest_date"], "left_anti")
     if batch.isEmpty():
         return 0
-    batch.repartition("feed", "ingest_date").write.mode("append").partitionBy("feed", "ingest_date").json(raw_root)
+    # Adaptive execution splits a busy feed's day into files by its size.
+    laid_out = batch.hint("rebalance", "feed", "ingest_date")
+    laid_out.write.mode("append").option("timestampFormat", _LANDED_TIMES).partitionBy("feed", "ingest_date").json(raw_root)
     return 1
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+def record_rejected(replies: DataFrame, path: str) -> None:
+    """Append rejected replies and their reasons to the quarantine table at `path`, each once."""
+    spark = replies.sparkSession
+    rejected = rejected_replies(replies)
+    if exists(spark, path):
+        known = spark.read.schema(rejected.schema).parquet(path).select("request_id")
+        rejected = rejected.join(known, "request_id", "left_anti")
+    rejected.write.mode("append").parquet(path)
 
 
 def land_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
@@ -191,10 +206,9 @@ def ingest_api_replies(spark: SparkSession, root: str) -> DataFrame:
     and return the landed rows."""
     folder = new_run_folder(spark, "raw")
     replies = _replies(spark, root)
-    accepted = accept_replies(replies)
     for _ in range(2):
-        land_snapshots(accepted, f"{folder}/snapshots")
-    rejected_replies(replies).write.mode("append").parquet(f"{folder}/rejected_replies")
+        land_snapshots(accept_replies(replies), f"{folder}/snapshots")
+        record_rejected(replies, f"{folder}/rejected_replies")
     return read_landed(spark, f"{folder}/snapshots").select("request_id", "feed", "media_id", "snapshot_ts",
                                                             F.col("payload").alias("body"))
 
@@ -223,9 +237,11 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     """
     kept = _judged_pages(pages).filter(F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page")))
     elements = kept.select(
-        "run_id", "page", F.posexplode(F.from_json("body", ArrayType(EVENT_OBJECT))).alias("pos", "e")
+        "run_id", "page", F.posexplode(F.from_json("body", "array<string>", STRICT_JSON)).alias("pos", "_element")
     )
-    return elements.select("run_id", "page", "pos", *[F.col(f"e.{c}").alias(c) for c in EVENT_FIELDS])
+    # Elements are read one by one, so one that is no object costs no other event.
+    events = elements.withColumn("_event", F.from_json("_element", EVENT_OBJECT))
+    return events.select("run_id", "page", "pos", *[F.col(f"_event.{c}").alias(c) for c in EVENT_FIELDS])
 
 
 def cap_per_run(events: DataFrame, n: int = EVENTS_PER_RUN) -> DataFrame:
@@ -244,18 +260,39 @@ def cap_events_per_run(spark: SparkSession, root: str, n: int = EVENTS_PER_RUN)
     return cap_per_run(flatten_pages(read_table(spark, root, "event_pages")), n)
 
 
+def batch_names(pages: DataFrame) -> DataFrame:
+    """The batch file name of each run, from its first fetch in UTC whatever the session time zone."""
+    fetched = F.to_utc_timestamp(F.min("fetched_at"), F.current_timezone())
+    name = F.concat(F.lit("all_events_"), F.date_format(fetched, "yyyy-MM-dd'T'HH-mm-ss"), F.lit(".json"))
+    return pages.groupBy("run_id").agg(name.alias("source_file"))
+
+
 def run_batches(pages: DataFrame, n: int = EVENTS_PER_RUN) -> DataFrame:
-    """Kept events of each run tagged with their batch file name, from the run's first fetch."""
-    fetched = pages.groupBy("run_id").agg(F.min("fetched_at").alias("_fetched"))
-    events = cap_per_run(flatten_pages(pages), n)
-    # The name carries the UTC fetch time whatever the session time zone.
-    utc_wall = F.to_utc_timestamp(F.col("_fetched"), F.current_timezone())
-    name = F.concat(F.lit("all_events_"), F.date_format(utc_wall, "yyyy-MM-dd'T'HH-mm-ss"), F.lit(".json"))
-    return events.join(fetched, "run_id").withColumn("source_file", name).drop("_fetched")
+    """Kept events of each run tagged with their batch file name."""
+    return cap_per_run(flatten_pages(pages), n).join(batch_names(pages), "run_id")
+
+
+def read_event_batches(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Landed event batches read back, each row with its batch name, run, page and position.
+
+    A landing that has written nothing yet reads as no rows.
+    """
+    schema = StructType.fromDDL("run_id string, page int, pos int")
+    for field in [*EVENT_OBJECT.fields, PLAY_EVENTS["source_file"]]:
+        schema = schema.add(field)
+    return scan_json_batches(spark, raw_root, schema) if exists(spark, raw_root) else spark.createDataFrame([], schema)
 
 
 def land_event_batches(pages: DataFrame, raw_root: str, n: int = EVENTS_PER_RUN) -> int:
-    """Append one batch per run under `raw_root/source_file=<batch name>/`; nothing for empty runs."""
+    """Append one batch per run under `raw_root/source_file=<batch name>/`; nothing for empty runs.
+
+    Runs already landed are skipped; only folders named like one of this call's batches are
+    searched for them. Returns 1 when a write happened.
+    """
+    spark = pages.sparkSession
+    if exists(spark, raw_root):
+        named = read_event_batches(spark, raw_root).join(batch_names(pages), ["source_file", "run_id"], "left_semi")
+        pages = pages.join(named.select("run_id").distinct(), "run_id", "left_anti")
     batches = run_batches(pages, n)
     if batches.isEmpty():
         return 0
@@ -265,13 +302,9 @@ def land_event_batches(pages: DataFrame, raw_root: str, n: int = EVENTS_PER_RUN)
 
 def ingest_event_pages(spark: SparkSession, root: str) -> DataFrame:
     """Land each run's kept events as one batch, and return the kept events."""
-    pages = read_table(spark, root, "event_pages")
     folder = f"{new_run_folder(spark, 'raw')}/events"
-    land_event_batches(pages, folder)
-    schema = "run_id string, page int, pos int, " + ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in EVENT_OBJECT.fields
-    ) + ", source_file string"
-    return scan_json_batches(spark, folder, StructType.fromDDL(schema)).select(*PAGE_EVENT_COLUMNS)
+    land_event_batches(read_table(spark, root, "event_pages"), folder)
+    return read_event_batches(spark, folder).select(*PAGE_EVENT_COLUMNS)
 
 
 def paging_run_health(spark: SparkSession, root: str, n: int = EVENTS_PER_RUN) -> DataFrame:
@@ -305,7 +338,7 @@ def paging_run_health(spark: SparkSession, root: str, n: int = EVENTS_PER_RUN) -
 _JSON = "(CASE WHEN json_valid(body) THEN json(body) END)"
 _EMPTY = f"""coalesce({_JSON} IN ('{{}}', '[]', 'null', 'false', '""')
      OR (json_type({_JSON}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND try_cast({_JSON} AS DOUBLE) = 0), false)"""
-_ACCEPTED = f"""(status = 200 AND body IS NOT NULL AND trim(body) <> '' AND coalesce(json_valid(body), false)
+_ACCEPTED = f"""(status = 200 AND body IS NOT NULL AND regexp_matches(body, '\\S') AND coalesce(json_valid(body), false)
      AND NOT {_EMPTY})"""
 
 ACCEPT_REPLIES_SQL = f"SELECT request_id, feed, media_id, fetched_at, status, body FROM api_replies WHERE {_ACCEPTED}"
@@ -314,7 +347,7 @@ REJECT_REPLY_REASONS_SQL = f"""
 SELECT * FROM (
   SELECT request_id, feed, media_id, fetched_at, status,
          CASE WHEN status IS NULL OR status <> 200 THEN 'http_status'
-              WHEN body IS NULL OR trim(body) = '' THEN 'no_body'
+              WHEN body IS NULL OR NOT regexp_matches(body, '\\S') THEN 'no_body'
               WHEN NOT json_valid(body) THEN 'malformed_json'
               WHEN {_EMPTY} THEN 'empty_payload' END AS reason
   FROM api_replies) WHERE reason IS NOT NULL

@@ -11,6 +11,7 @@ stopped refresh resumes without leaving a table empty, partial or doubled.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,23 +19,30 @@ from pyspark.sql import functions as F
 
 from mediamart.operators.feeds import latest_event_copies
 from mediamart.plans import star
-from mediamart.sources.sinks import new_run_folder, register_table
+from mediamart.schemas import SNAPSHOT_FEEDS
+from mediamart.sources.sinks import new_run_folder, register_table, store
 from mediamart.sources.versioned import VersionedTable, replace_table
 from mediamart.sources.tables import read_table
 
 STAR_TABLES = ("dim_media", "dim_visitor", "fact_media_engagement")
 
 
-def star_tables(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
+def raw_tables(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
+    """The four raw tables the star schema is built from."""
+    return {name: read_table(spark, raw_root, name) for name in (*SNAPSHOT_FEEDS, "play_events")}
+
+
+def star_tables(
+    spark: SparkSession, raw_root: str, read_raw: Callable[[SparkSession, str], dict[str, DataFrame]] = raw_tables
+) -> dict[str, DataFrame]:
     """The three star-schema tables over the whole raw zone, as lazy DataFrames."""
-    metadata = read_table(spark, raw_root, "media_metadata")
-    stats = read_table(spark, raw_root, "media_stats")
-    engagement = read_table(spark, raw_root, "media_engagement")
-    events = read_table(spark, raw_root, "play_events")
+    raw = read_raw(spark, raw_root)
     return {
-        "dim_media": star.dim_media(metadata, stats),
-        "dim_visitor": star.dim_visitor(events),
-        "fact_media_engagement": star.fact_media_engagement(events, stats, engagement),
+        "dim_media": star.dim_media(raw["media_metadata"], raw["media_stats"]),
+        "dim_visitor": star.dim_visitor(raw["play_events"]),
+        "fact_media_engagement": star.fact_media_engagement(
+            raw["play_events"], raw["media_stats"], raw["media_engagement"]
+        ),
     }
 
 
@@ -61,6 +69,7 @@ def refresh(
     run_id: str | None = None,
     database: str | None = None,
     tables: tuple[str, ...] = STAR_TABLES,
+    read_raw: Callable[[SparkSession, str], dict[str, DataFrame]] = raw_tables,
 ) -> RefreshResult:
     """Rebuild the star schema from the whole raw zone into `out_root/run=<run_id>`.
 
@@ -70,11 +79,13 @@ def refresh(
     committed, never read, and is superseded by a new version. With `database`,
     the tables are registered for SQL after all writes commit. `tables`
     limits which tables this call builds; registration and validation happen
-    once all three are committed.
+    once all three are committed, and the report is written beside them as
+    `validation`. `read_raw` reads the raw zone: Parquet tables, or the folders
+    that landing jobs fill (`plans.landed.landed_tables`).
     """
     run = run_id or uuid.uuid4().hex[:12]
     folder = f"{out_root.rstrip('/')}/run={run}"
-    built = star_tables(spark, raw_root)
+    built = star_tables(spark, raw_root, read_raw)
     locations: dict[str, str] = {}
     skipped: list[str] = []
     for name in STAR_TABLES:
@@ -92,7 +103,8 @@ def refresh(
     if database:
         for name, path in locations.items():
             register_table(spark, database, name, path)
-    validation = star.validate_tables(written["dim_media"], written["dim_visitor"], written["fact_media_engagement"])
+    report = star.validate_tables(written["dim_media"], written["dim_visitor"], written["fact_media_engagement"])
+    validation = write_table(spark, report, f"{folder}/validation")
     return RefreshResult(folder, locations, _counts(spark, written), validation, skipped)
 
 
@@ -115,30 +127,35 @@ UNION ALL SELECT 'fact_media_engagement', count(*) FROM ({star.FACT_MEDIA_ENGAGE
 """
 
 
-# Jobs of (spark, raw_root): each writes under a fresh run folder of the shared
-# work root and returns what it wrote, read back.
+# Jobs of (spark, raw_root): each returns what it wrote, read back. With `out_root` a job
+# replaces the table of its name there, else it writes under a fresh run folder.
+
+
+def publish(spark: SparkSession, df: DataFrame, name: str, out_root: str | None) -> DataFrame:
+    """Replace the table `name` under `out_root`, or write it under a fresh run folder; returns it."""
+    return write_table(spark, df, f"{(out_root or new_run_folder(spark, name)).rstrip('/')}/{name}")
 
 
-def build_dim_media(spark: SparkSession, raw_root: str) -> DataFrame:
+def build_dim_media(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
     """Build the video dimension and write it as Parquet."""
     df = star.dim_media(read_table(spark, raw_root, "media_metadata"), read_table(spark, raw_root, "media_stats"))
-    return write_table(spark, df, f"{new_run_folder(spark, 'dim_media')}/dim_media")
+    return publish(spark, df, "dim_media", out_root)
 
 
-def build_dim_media_latest_metadata(spark: SparkSession, raw_root: str) -> DataFrame:
+def build_dim_media_latest_metadata(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
     """Build the video dimension from each video's newest metadata snapshot only."""
     df = star.dim_media(
         read_table(spark, raw_root, "media_metadata"),
         read_table(spark, raw_root, "media_stats"),
         latest_metadata_only=True,
     )
-    return write_table(spark, df, f"{new_run_folder(spark, 'dim_media')}/dim_media")
+    return publish(spark, df, "dim_media", out_root)
 
 
-def build_dim_visitor(spark: SparkSession, raw_root: str) -> DataFrame:
+def build_dim_visitor(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
     """Build the visitor dimension and write it as Parquet."""
     df = star.dim_visitor(read_table(spark, raw_root, "play_events"))
-    return write_table(spark, df, f"{new_run_folder(spark, 'dim_visitor')}/dim_visitor")
+    return publish(spark, df, "dim_visitor", out_root)
 
 
 def _fact(spark: SparkSession, raw_root: str, dedupe: bool) -> DataFrame:
@@ -150,16 +167,14 @@ def _fact(spark: SparkSession, raw_root: str, dedupe: bool) -> DataFrame:
     )
 
 
-def build_fact_media_engagement(spark: SparkSession, raw_root: str) -> DataFrame:
+def build_fact_media_engagement(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
     """Build the daily engagement fact and write it as Parquet."""
-    path = f"{new_run_folder(spark, 'fact')}/fact_media_engagement"
-    return write_table(spark, _fact(spark, raw_root, dedupe=False), path)
+    return publish(spark, _fact(spark, raw_root, dedupe=False), "fact_media_engagement", out_root)
 
 
-def build_fact_media_engagement_deduped(spark: SparkSession, raw_root: str) -> DataFrame:
+def build_fact_media_engagement_deduped(spark: SparkSession, raw_root: str, out_root: str | None = None) -> DataFrame:
     """Build the fact counting each re-fetched event once, and write it as Parquet."""
-    path = f"{new_run_folder(spark, 'fact')}/fact_media_engagement_deduped"
-    return write_table(spark, _fact(spark, raw_root, dedupe=True), path)
+    return publish(spark, _fact(spark, raw_root, dedupe=True), "fact_media_engagement_deduped", out_root)
 
 
 def daily_event_engagement(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -184,17 +199,15 @@ def media_summary_deduped(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def validate_star_schema(spark: SparkSession, raw_root: str) -> DataFrame:
-    """The validation report over freshly built tables."""
-    t = star_tables(spark, raw_root)
+    """The validation report over freshly built tables, each built once for all checks."""
+    t = {name: store(df, name) for name, df in star_tables(spark, raw_root).items()}
     return star.validate_tables(t["dim_media"], t["dim_visitor"], t["fact_media_engagement"])
 
 
 def full_refresh(spark: SparkSession, raw_root: str) -> DataFrame:
     """Rebuild, register and validate the star schema; one row per table with its size."""
     out = new_run_folder(spark, "refresh")
-    result = refresh(spark, raw_root, out, database="mediamart_refresh")
-    result.validation.collect()
-    return result.counts
+    return refresh(spark, raw_root, out, database="mediamart_refresh").counts
 
 
 def register_analytics_tables(spark: SparkSession, raw_root: str, database: str = "mediamart") -> DataFrame:

@@ -22,14 +22,17 @@ from mediamart.operators.feeds import (
     best_assets,
     explode_assets,
     keyed_snapshots,
+    landed_by,
+    landing_midpoint,
     latest_engagement,
     latest_metadata,
     latest_stats,
-    timed_metadata,
+    timed_snapshots,
 )
 from mediamart.plans import star
 from mediamart.plans.sql_parts import key_sql, keyed_sql, latest_sql, time_sql
 from mediamart.sources.tables import read_table
+from mediamart.sources.versioned import VersionedTable
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -284,13 +287,9 @@ ODD_SNAPSHOT_FILES_SQL = " UNION ALL ".join(
 # --- history of metadata ----------------------------------------------------------------
 
 
-def metadata_versions(metadata: DataFrame) -> DataFrame:
-    """Slowly changing history of title, channel and best asset URL per video.
-
-    A new version starts whenever the triple differs from the previous snapshot
-    (nulls equal). Windows run per video over its snapshots only.
-    """
-    snaps = timed_metadata(metadata).select(
+def described_snapshots(metadata: DataFrame) -> DataFrame:
+    """What each metadata snapshot says of its video: title, channel and best asset URL."""
+    return timed_snapshots(metadata).select(
         "hashed_id",
         "snapshot_ts",
         "source_file",
@@ -298,6 +297,14 @@ def metadata_versions(metadata: DataFrame) -> DataFrame:
         F.col("project.name").alias("channel"),
         snapshot_best_url().alias("url"),
     )
+
+
+def metadata_versions(snaps: DataFrame) -> DataFrame:
+    """Slowly changing history of title, channel and best asset URL per video.
+
+    A new version starts whenever the triple differs from the previous snapshot
+    (nulls equal). Windows run per video over its snapshots only.
+    """
     order = Window.partitionBy("hashed_id").orderBy(F.col("snapshot_ts").asc_nulls_first(), "source_file")
     prev = [F.lag(c).over(order) for c in ("title", "channel", "url")]
     same = (
@@ -330,7 +337,7 @@ def asset_url_changes(spark: SparkSession, root: str) -> DataFrame:
 
     A snapshot without assets has no URL; moving to or from none counts as a change.
     """
-    snaps = timed_metadata(_read(spark, root, "media_metadata")).select(
+    snaps = timed_snapshots(_read(spark, root, "media_metadata")).select(
         "hashed_id", "snapshot_ts", "source_file", snapshot_best_url().alias("url")
     )
     order = Window.partitionBy("hashed_id").orderBy(F.col("snapshot_ts").asc_nulls_first(), "source_file")
@@ -352,23 +359,43 @@ def merge_by_key(stored: DataFrame, updates: DataFrame, keys: list[str]) -> Data
     return kept.unionByName(updates.select(*stored.columns))
 
 
-def media_metadata_history(spark: SparkSession, root: str) -> DataFrame:
-    """Build the version history, merge it into the stored history twice, return the result.
+def merge_metadata_history(metadata: DataFrame, arrivals: VersionedTable, history: VersionedTable) -> DataFrame:
+    """Merge snapshots into the stored history, whenever they arrive; returns the history.
 
-    A video's versions are recomputed from all its snapshots and replace the
-    stored versions of that video, so a rerun adds no duplicate version and
-    videos absent from the input keep their stored history.
+    `arrivals` keeps what each snapshot said, so a late snapshot can split a stored version.
+    Only videos whose stored versions cover fewer snapshots than have arrived are worked out
+    again, which also finishes a merge that stopped after recording its arrivals. The result
+    equals one build over all snapshots.
     """
-    from mediamart.sources.versioned import VersionedTable
+    new, known = described_snapshots(metadata), arrivals.read_all()
+    if known is not None:
+        new = new.join(known.select("source_file"), "source_file", "left_anti").select(*known.columns)
+    if known is None or not new.isEmpty():
+        arrivals.write(new)
+    known, stored = arrivals.read_all(), history.read()
+    assert known is not None
+    if stored is None:
+        history.write(metadata_versions(known))
+    else:
+        covered = stored.groupBy("hashed_id").agg(F.sum("snapshots").alias("n"))
+        arrived = known.groupBy("hashed_id").agg(F.count(F.lit(1)).alias("n"))
+        behind = arrived.exceptAll(covered).select(F.col("hashed_id").alias("_behind"))
+        changed = known.join(behind, known["hashed_id"].eqNullSafe(behind["_behind"]), "left_semi")
+        if changed.isEmpty():
+            return stored
+        history.write(merge_by_key(stored, metadata_versions(changed), ["hashed_id"]))
+    merged = history.read()
+    assert merged is not None
+    return merged
+
 
-    fresh = metadata_versions(_read(spark, root, "media_metadata"))
-    table = VersionedTable.under_work_root(spark, "media_metadata_history")
-    for _ in range(2):
-        stored = table.read()
-        table.write(fresh if stored is None else merge_by_key(stored, fresh, ["hashed_id"]))
-    result = table.read()
-    assert result is not None
-    return result
+def media_metadata_history(spark: SparkSession, root: str) -> DataFrame:
+    """Build the history from the earlier snapshots, merge the later ones into it, return it."""
+    metadata = _read(spark, root, "media_metadata")
+    history = VersionedTable.under_work_root(spark, "media_metadata_history")
+    arrivals = VersionedTable(spark, f"{history.root}_arrivals")
+    merge_metadata_history(landed_by(metadata, landing_midpoint(metadata)), arrivals, history)
+    return merge_metadata_history(metadata, arrivals, history)
 
 
 MEDIA_METADATA_HISTORY_SQL = f"""
@@ -624,7 +651,7 @@ def snapshot_feed_freshness(spark: SparkSession, root: str, stale_after_days: in
 
     The per-feed maximum is one row per feed, a bounded side for the join.
     """
-    meta = timed_metadata(_read(spark, root, "media_metadata")).select(
+    meta = timed_snapshots(_read(spark, root, "media_metadata")).select(
         F.lit("media_metadata").alias("feed"), F.col("hashed_id").alias("media_id"), "snapshot_ts"
     )
     others = [

@@ -7,7 +7,7 @@ Each returns a SQL expression over a column; the rules are the ones in
 from __future__ import annotations
 
 _FILE = r"([a-z0-9]+)_(\d{4}-\d{2}-\d{2}T\d{2}-\d{2}-\d{2})\.json"
-_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+_ISO = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?(?:Z|([+-]\d{2}):?(\d{2})?)?$"
 
 
 def key_sql(c: str) -> str:
@@ -19,9 +19,12 @@ def time_sql(c: str) -> str:
 
 
 def instant_sql(c: str) -> str:
+    def part(group: int, default: str) -> str:
+        return f"coalesce(nullif(regexp_extract({c}, '{_ISO}', {group}), ''), '{default}')"
+
     return (
         f"(CASE WHEN regexp_matches({c}, '{_ISO}') THEN "
-        f"(try_cast(CASE WHEN regexp_matches({c}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN {c} ELSE {c} || 'Z' END "
+        f"(try_cast({part(1, '')} || {part(2, ':00')} || {part(3, '+00')} || ':' || {part(4, '00')} "
         f"AS TIMESTAMPTZ) AT TIME ZONE 'UTC') END)"
     )
 
@@ -31,7 +34,7 @@ def date_sql(c: str) -> str:
 
 
 def country_sql(c: str) -> str:
-    return f"nullif(upper(trim({c}, ' ')), '')"
+    return f"nullif(upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g')), '')"
 
 
 def latest_sql(table: str, key: str, cols: str) -> str:

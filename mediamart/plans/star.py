@@ -58,7 +58,7 @@ def dim_media(metadata: DataFrame, stats: DataFrame, latest_metadata_only: bool
     can be stale; with `latest_metadata_only` everything comes from the newest
     metadata snapshot. Counters are cast to 32-bit ints, null when out of range.
     """
-    meta = latest_metadata(metadata).drop("snapshot_ts") if latest_metadata_only else metadata
+    meta = latest_metadata(metadata) if latest_metadata_only else metadata
     return dimension_rows(best_assets(explode_assets(meta)), latest_stats(stats))
 
 
@@ -155,8 +155,8 @@ def media_summary(fact: DataFrame) -> DataFrame:
 def validate_tables(dim_media_df: DataFrame, dim_visitor_df: DataFrame, fact: DataFrame) -> DataFrame:
     """Six data checks with the number of offending rows each.
 
-    Duplicate counts are partial aggregates; membership checks are anti-joins
-    against the distinct dimension keys, with nulls matching nulls.
+    Duplicate counts are partial aggregates; membership checks count the fact's rows
+    per key before they join the dimension, with nulls matching nulls.
     """
     def dup_rows(df: DataFrame, keys: list[str]) -> DataFrame:
         return (
@@ -166,9 +166,9 @@ def validate_tables(dim_media_df: DataFrame, dim_visitor_df: DataFrame, fact: Da
         )
 
     def unknown(col: str, dim: DataFrame, dim_col: str) -> DataFrame:
-        keys = dim.select(F.col(dim_col).alias("_k")).distinct()
-        missing = fact.join(keys, fact[col].eqNullSafe(keys["_k"]), "left_anti")
-        return missing.agg(F.count(F.lit(1)).alias("violations"))
+        rows = fact.groupBy(F.col(col).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+        missing = rows.join(dim, rows["_key"].eqNullSafe(dim[dim_col]), "left_anti")
+        return missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("violations"))
 
     null_keys = fact.agg(
         F.count_if(F.col("media_id").isNull() | F.col("visitor_id").isNull() | F.col("date").isNull())

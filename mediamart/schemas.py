@@ -107,6 +107,16 @@ EVENT_PAGES = _struct(
     ("fetched_at", TimestampType()),
 )
 
+# Requests of polling runs, with the time of their reply if one came.
+POLL_REQUESTS = _struct(
+    ("poll_id", StringType()),
+    ("request_id", StringType()),
+    ("feed", StringType()),
+    ("media_id", StringType()),
+    ("sent_at", TimestampType()),
+    ("fetched_at", TimestampType()),
+)
+
 RAW_TABLES: dict[str, StructType] = {
     "media_metadata": MEDIA_METADATA,
     "media_stats": MEDIA_STATS,
@@ -114,6 +124,7 @@ RAW_TABLES: dict[str, StructType] = {
     "play_events": PLAY_EVENTS,
     "api_replies": API_REPLIES,
     "event_pages": EVENT_PAGES,
+    "poll_requests": POLL_REQUESTS,
 }
 
 SNAPSHOT_FEEDS = ("media_metadata", "media_stats", "media_engagement")

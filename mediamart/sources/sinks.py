@@ -55,12 +55,15 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder is at `path`, on whatever file system it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to `path` finished and left its success marker."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
-    return bool(marker.getFileSystem(conf).exists(marker))
+    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
 def quote_name(name: str) -> str:

@@ -60,8 +60,11 @@ def scan_json_batches(
 def source_file_column(df: DataFrame, name: str = "source_file") -> DataFrame:
     """Add the landed file name of each row, read from the scan's hidden metadata column.
 
-    The hidden `_metadata` column, unlike `input_file_name()`, keeps filters
-    pushed down and survives joins. File names come back URL-encoded, so a
-    key with a leading space reads as `%20...`.
+    A name the rows already carry is kept: batches landed in one folder each are
+    named by that folder, whatever files a write put into it. The hidden
+    `_metadata` column, unlike `input_file_name()`, keeps filters pushed down and
+    survives joins. File names come back URL-encoded, so a key with a leading
+    space reads as `%20...`.
     """
-    return df.withColumn(name, F.col("_metadata.file_name"))
+    file_name = F.col("_metadata.file_name")
+    return df.withColumn(name, F.coalesce(F.col(name), file_name) if name in df.columns else file_name)

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from mediamart.functions.columns import iso_instant, snapshot_time, written_date
+from mediamart.functions.columns import iso_instant, snapshot_time, utc_date, written_date
 from mediamart.operators.feeds import typed_events
 from mediamart.schemas import PLAY_EVENTS
-from mediamart.sources.sinks import committed
+from mediamart.sources.sinks import committed, exists
 
 DEDUPED_COLUMNS = [
     "event_key",
@@ -40,11 +40,15 @@ def land_event_batches(events: DataFrame, folder: str) -> None:
 
 
 def event_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed event batches as a stream with the declared schema, oldest files first."""
+    """Landed event batches as a stream with the declared schema, oldest files first.
+
+    The source by default passes over files a week older than the newest; here a
+    century, so that no landed file is left out.
+    """
     return (
         spark.readStream.schema(PLAY_EVENTS)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "36500d")
         .json(folder)
     )
 
@@ -187,6 +191,26 @@ def _playable(ev: DataFrame) -> DataFrame:
     )
 
 
+def with_newest_before(files: DataFrame, carried) -> DataFrame:
+    """Add `_newest_before`: the newest receive time of all files that landed before each one,
+    those of earlier micro-batches (`carried`) included.
+
+    One window runs over the files of a landing day and one over the days, so none holds every file.
+    """
+    dated = files.withColumn("_day", F.coalesce(utc_date("_batch_ts"), F.lit("0001-01-01").cast("date")))
+    within = Window.partitionBy("_day").orderBy(F.col("_batch_ts").asc_nulls_first(), "source_file")
+    days_before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = dated.groupBy("_day").agg(F.max("_file_max").alias("_day_max"))
+    days = days.select("_day", F.max("_day_max").over(days_before).alias("_days_max"))
+    same_day = F.max("_file_max").over(within.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        dated.withColumn("_same_day", same_day)
+        .join(days, "_day")
+        .withColumn("_newest_before", F.greatest("_same_day", "_days_max", F.lit(carried).cast("timestamp")))
+        .drop("_day", "_same_day", "_days_max")
+    )
+
+
 def count_hourly_plays(
     spark: SparkSession,
     source: str,
@@ -214,18 +238,15 @@ def count_hourly_plays(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         carried = _carried_max(spark, progress, batch_id)
-        files = batch.groupBy("source_file").agg(
-            F.max("received_ts").alias("_file_max"), F.first("_batch_ts").alias("_batch_ts")
+        batch = batch.persist()
+        files = with_newest_before(
+            batch.groupBy("source_file").agg(
+                F.max("received_ts").alias("_file_max"), F.first("_batch_ts").alias("_batch_ts")
+            ),
+            carried,
         )
-        # One row per file of this micro-batch: bounded by files_per_trigger.
-        before = Window.orderBy(F.col("_batch_ts").asc_nulls_first(), "source_file").rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        newest_before = F.max("_file_max").over(before)
-        if carried is not None:
-            newest_before = F.greatest(F.coalesce(newest_before, F.lit(carried)), F.lit(carried))
-        files = files.withColumn("_mark", newest_before - F.expr(f"INTERVAL {delay_hours} HOURS"))
-        judged = batch.join(F.broadcast(files.select("source_file", "_mark")), "source_file").withColumn(
+        mark = F.col("_newest_before") - F.expr(f"INTERVAL {delay_hours} HOURS")
+        judged = batch.join(files.select("source_file", mark.alias("_mark")), "source_file").withColumn(
             "_late", F.coalesce(F.col("window_end") <= F.col("_mark"), F.lit(False))
         )
         kept = judged.filter(~F.col("_late")).groupBy("media_id", "window_start", "window_end").agg(
@@ -238,6 +259,7 @@ def count_hourly_plays(
         counted = late.groupBy(*late.columns).agg(F.count(F.lit(1)).alias("_n"))
         counted.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(late_table)
         _record_max(spark, progress, batch_id, batch, carried)
+        batch.unpersist()
 
     hour = F.window("received_ts", "1 hour")
     ev = _playable(event_stream(spark, source, files_per_trigger)).select(
@@ -279,12 +301,7 @@ def _record_max(spark: SparkSession, progress: str, batch_id: int, batch: DataFr
 
 
 def _read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    if not p.getFileSystem(conf).exists(p):
-        return None
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else None
 
 
 def hourly_plays_table(spark: SparkSession, table: str) -> DataFrame:

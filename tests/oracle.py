@@ -16,6 +16,7 @@ TABLES = (
     "play_events",
     "api_replies",
     "event_pages",
+    "poll_requests",
     "events",
 )
 

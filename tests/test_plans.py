@@ -83,7 +83,7 @@ def test_fact_state_merge_shuffles_only_new_rows(spark):
 
     events = read_table(spark, data_dir("sf0.001"), "play_events")
     table = VersionedTable.under_work_root(spark, "fact_state")
-    inc.write_fact_state(table, inc.fact_state(events), 8)
+    table.write_bucketed(inc.with_grain(inc.fact_state(events), 8), "_grain", 8, inc.STATE_DATABASE)
     stored = table.read_bucketed(inc.STATE_DATABASE)
     p = plan(inc.merge_fact_state(stored, inc.fact_state(events.filter("percent_viewed > 0.5")), 8))
     scans = [line for line in p.splitlines() if line.strip().startswith("Bucketed:")]
