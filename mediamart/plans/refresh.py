@@ -239,5 +239,7 @@ def write_fact_partitioned_by_date(spark: SparkSession, raw_root: str) -> DataFr
     root = f"{new_run_folder(spark, 'fact_by_date')}/fact_media_engagement"
     fact = by_date_layout(_fact(spark, raw_root, dedupe=False))
     path = replace_table(fact, root, partition_by=["date"])
-    register_table(spark, "mediamart_by_date", "fact_media_engagement", path, partitioned_by=["date"])
+    register_table(
+        spark, "mediamart_by_date", "fact_media_engagement", path, partitioned_by=["date"], schema=fact.schema
+    )
     return spark.read.schema(fact.schema).parquet(path).select(*star.FACT_COLUMNS)

@@ -173,14 +173,17 @@ def snapshot_best_url(assets: str = "assets") -> F.Column:
 
 def cast_stats_overflow_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per stats counter: values present, values a 32-bit cast turns into null, and the maximum."""
-    long_form = _read(spark, root, "media_stats").select(
-        F.expr("stack(3, 'load_count', load_count, 'play_count', play_count, 'visitors', visitors) AS (field, value)")
-    )
-    return long_form.groupBy("field").agg(
-        F.count("value").alias("rows_non_null"),
-        F.count_if(~F.col("value").between(INT_MIN, INT_MAX)).cast("long").alias("out_of_int_range"),
-        F.max("value").alias("max_value"),
-    )
+    counters = ("load_count", "play_count", "visitors")
+    measures = [
+        F.struct(
+            F.lit(c).alias("field"),
+            F.count(c).alias("rows_non_null"),
+            F.count_if(~F.col(c).between(INT_MIN, INT_MAX)).cast("long").alias("out_of_int_range"),
+            F.max(c).alias("max_value"),
+        )
+        for c in counters
+    ]
+    return _read(spark, root, "media_stats").agg(F.array(*measures).alias("m")).select(F.inline("m"))
 
 
 CAST_STATS_OVERFLOW_AUDIT_SQL = " UNION ALL ".join(

@@ -11,6 +11,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 #: Frees a query's shuffle files as soon as its result has been written.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -80,6 +81,7 @@ def register_table(
     path: str,
     fmt: str = "parquet",
     partitioned_by: list[str] | None = None,
+    schema: StructType | None = None,
 ) -> str:
     """Create or replace a catalog table over a written folder; returns its qualified name.
 
@@ -87,7 +89,8 @@ def register_table(
     change, so readers see the old or the new version, never no table. A
     partitioned entry is created afresh (dropping an entry over an external
     location leaves its files alone) and has its partitions recovered from the
-    folder, so new partitions are visible to SQL readers at once.
+    folder, so new partitions are visible to SQL readers at once; give its `schema`
+    when the folder may hold no rows to read it from.
     """
     db, tb = quote_name(database), quote_name(table)
     location = path.replace("'", "\\'")
@@ -99,7 +102,7 @@ def register_table(
     spark.sql(f"DROP TABLE IF EXISTS {db}.{tb}")
     columns = parts = ""
     if partitioned_by:
-        schema = spark.read.format(fmt).load(path).schema
+        schema = schema or spark.read.format(fmt).load(path).schema
         columns = " (" + ", ".join(f"{quote_name(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
         parts = f" PARTITIONED BY ({', '.join(quote_name(c) for c in partitioned_by)})"
     spark.sql(f"CREATE TABLE {db}.{tb}{columns} USING {fmt}{parts} LOCATION '{location}'")
