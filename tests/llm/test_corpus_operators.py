@@ -219,6 +219,24 @@ def test_main_text_drops_marked_and_shared_lines(spark):
     assert got[20] == "no url" and got[21] == "" and got[22] == ""
 
 
+def test_pages_are_compared_across_the_tasks_that_sort_them(spark):
+    rows = [(i, f"http://h.example/{i // 30}/{i:03}", f"<p>Menu {i // 2}<p>Own {i}<p>Foot {(i + 1) // 2}") for i in range(90)]
+    pages = spark.createDataFrame([*rows, rows[40]], "page_id long, url string, html string")
+    paired = {(i, j) for i in range(90) for j in (i - 1, i + 1) if i // 30 == j // 30 and 0 <= j < 90}
+    expected = {
+        i: " ".join(line for line in html.split("<p>") if not any((i, j) in paired and line in rows[j][2].split("<p>") for j in (i - 1, i + 1)))
+        for i, _, html in rows
+    }
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    try:
+        for value in ("false", "true"):
+            spark.conf.set(coalesce, value)
+            got = [(r["page_id"], r["text"]) for r in main_text.extract_main_text(pages).collect()]
+            assert len(got) == 91 and dict(got) == {i: text.strip() for i, text in expected.items()}
+    finally:
+        spark.conf.unset(coalesce)
+
+
 def test_longest_common_subsequence_equals_the_table():
     rng = random.Random(2)
     for _ in range(200):
