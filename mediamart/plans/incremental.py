@@ -3,25 +3,28 @@
 Every stored table keeps a mergeable state next to its visible columns:
 
 * the fact keeps, per (video, visitor, day), the row count and the sum and
-  count of non-null watched fractions, bucketed on a hash of that key, so
-  merging new batches is a union and one grouped sum in which only the new
-  rows are shuffled, never a rescan of old events;
+  count of non-null watched fractions;
 * the visitor dimension keeps, per attribute, the order value of the chosen
-  row, so a new row wins only when it is earlier by the same rule; it is
-  bucketed on a hash of the visitor key, so merges do not shuffle it;
+  row, so a new row wins only when it is earlier by the same rule;
 * latest snapshots and best assets keep their whole winning row, so a merge
   is a union and the same pick.
 
-Each merge of events first writes the names of the batch files it covers, then the
-new state under the same version number. The names count only once that state has
-committed, so a merge that stops at any point leaves the old state with its old
-names, and running it again merges every batch exactly once, however late it lands.
+A merge of events reads and writes only what the new batch files add: their
+partial results become one more version of the state, and readers combine the
+versions. Now and then a merge folds all versions into one, so that readers
+never combine many.
+
+The names of the batch files are written first, under the version number that
+their partial results will get. They count only once that version has
+committed, so a merge that stops at any point leaves the state as it was, and
+running it again merges every batch exactly once, however late it lands.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,34 +66,10 @@ def fact_state(events: DataFrame) -> DataFrame:
     )
 
 
-STATE_BUCKETS = 64
-STATE_DATABASE = "mediamart_state"
-
-
-def with_grain(state: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Add `_grain`, a hash of the fact's key (nulls included), and spread the rows
-    into `buckets` partitions by it, the layout the stored state is bucketed on."""
-    return state.withColumn("_grain", F.xxhash64(*FACT_KEYS)).repartition(buckets, "_grain")
-
-
-def merge_fact_state(stored: DataFrame, new: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Combine the stored state with new partial aggregates; groups in both are added,
-    others pass through.
-
-    The stored state is bucketed on `_grain` and the new partials are shuffled
-    into the same buckets, so only the new rows cross the network: the union
-    keeps the bucket layout and each bucket is summed in place.
-    """
-    return (
-        stored.unionByName(with_grain(new, buckets).select(*stored.columns))
-        .groupBy("_grain", *FACT_KEYS)
-        .agg(
-            F.sum("play_count").alias("play_count"),
-            F.sum("pv_sum").alias("pv_sum"),
-            F.sum("pv_count").alias("pv_count"),
-        )
-        .select(*stored.columns)
-    )
+def combine_fact_state(partials: DataFrame) -> DataFrame:
+    """One row per key from the partial aggregates of several merges."""
+    sums = [F.sum(c).alias(c) for c in ("play_count", "pv_sum", "pv_count")]
+    return partials.groupBy(*FACT_KEYS).agg(*sums)
 
 
 def fact_from_state(state: DataFrame, stats: DataFrame, engagement: DataFrame) -> DataFrame:
@@ -105,68 +84,76 @@ def fact_from_state(state: DataFrame, stats: DataFrame, engagement: DataFrame) -
 
 @dataclass(frozen=True)
 class StateKind:
-    """How one kind of event state is built, merged and laid out in buckets."""
+    """How one kind of event state is built from events, and combined from the results of several merges."""
 
     summarise: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame, DataFrame, int], DataFrame]
-    arrange: Callable[[DataFrame, int], DataFrame]
-    bucket_column: str
+    combine: Callable[[DataFrame], DataFrame]
+
 
+FACT_STATE = StateKind(fact_state, combine_fact_state)
 
-FACT_STATE = StateKind(fact_state, merge_fact_state, with_grain, "_grain")
+#: Merges between two foldings of an event state.
+FOLD_AFTER = 16
 
 
 def merged_batches(state: VersionedTable) -> VersionedTable:
-    """The batch files each version of an event state covers, under the state's version numbers."""
+    """The batch files that each version of an event state adds, under the state's version numbers."""
     return VersionedTable(state.spark, f"{state.root}_batches")
 
 
-def merge_new_events(events: DataFrame, state: VersionedTable, kind: StateKind, buckets: int) -> DataFrame:
-    """Merge the batch files that the stored state does not cover yet; returns the current state.
+def folded_state(state: VersionedTable) -> VersionedTable:
+    """Event states in one piece; version n holds all versions of `state` up to n."""
+    return VersionedTable(state.spark, f"{state.root}_folded")
 
-    A merge may use another bucket count than the last one, which lays the state out anew.
-    """
-    log = merged_batches(state)
-    stored = state.read_bucketed(STATE_DATABASE)
-    covered = log.read_version(state.current_version())
-    new = events
+
+def read_state(state: VersionedTable, kind: StateKind) -> DataFrame | None:
+    """The event state with one row per key, or None before the first merge."""
+    folded = folded_state(state)
+    upto = folded.current_version() or 0
+    parts = [part for part in (folded.read(), state.read_versions(_since(state, upto))) if part is not None]
+    if not parts:
+        return None
+    return kind.combine(reduce(DataFrame.unionByName, parts))
+
+
+def _since(state: VersionedTable, version: int) -> list[int]:
+    return [v for v in state.committed_versions() if v > version]
+
+
+def merge_new_events(
+    events: DataFrame, state: VersionedTable, kind: StateKind, fold_after: int = FOLD_AFTER
+) -> DataFrame:
+    """Merge the batch files that the stored state does not cover yet; returns the current state."""
+    log, merges = merged_batches(state), state.committed_versions()
+    covered, new = log.read_versions(merges), events
     if covered is not None:
         new = events.join(covered, events["source_file"].eqNullSafe(covered["source_file"]), "left_anti")
-    if stored is not None and new.isEmpty():
-        return stored
-    files = new.select("source_file").distinct()
-    version = max(state.next_version(), log.next_version())
-    log.write(files if covered is None else covered.unionByName(files), version=version)
-    partials = kind.summarise(new)
-    merged = kind.arrange(partials, buckets) if stored is None else kind.combine(stored, partials, buckets)
-    state.write_bucketed(merged, kind.bucket_column, buckets, STATE_DATABASE, version=version)
-    current = state.read_bucketed(STATE_DATABASE)
+    if not merges or not new.isEmpty():
+        version = max(state.next_version(), log.next_version())
+        log.write(new.select("source_file").distinct(), version=version)
+        state.write(kind.summarise(new), version=version)
+        folded = folded_state(state)
+        if len(_since(state, folded.current_version() or 0)) >= fold_after:
+            folded.write(read_state(state, kind), version=version)
+    current = read_state(state, kind)
     assert current is not None
     return current
 
 
-def state_buckets(spark: SparkSession) -> int:
-    """Bucket count for an event state: the session's shuffle partition count, which a
-    cluster sizes to its data."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", str(STATE_BUCKETS)))
-
-
-def _merge_in_two_steps(events: DataFrame, name: str, kind: StateKind, cutoff, buckets: int | None) -> DataFrame:
+def _merge_in_two_steps(events: DataFrame, name: str, kind: StateKind, cutoff) -> DataFrame:
     """State of the batches landed by `cutoff`, then merged with all others, then once more (a no-op)."""
-    spark = events.sparkSession
-    state = VersionedTable.under_work_root(spark, name)
+    state = VersionedTable.under_work_root(events.sparkSession, name)
     early = landed_by(events, cutoff if cutoff is not None else landing_midpoint(events))
-    n = buckets or state_buckets(spark)
-    merge_new_events(early, state, kind, n)
-    merge_new_events(events, state, kind, n)
-    return merge_new_events(events, state, kind, n)
+    merge_new_events(early, state, kind)
+    merge_new_events(events, state, kind)
+    return merge_new_events(events, state, kind)
 
 
-def incremental_fact_merge(spark: SparkSession, root: str, cutoff=None, buckets: int | None = None) -> DataFrame:
+def incremental_fact_merge(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     """Build the fact from batches up to `cutoff`, merge all later batches, merge again
     (a no-op), and return the fact; it equals a full rebuild."""
     events = read_table(spark, root, "play_events")
-    state = _merge_in_two_steps(events, "fact_state", FACT_STATE, cutoff, buckets)
+    state = _merge_in_two_steps(events, "fact_state", FACT_STATE, cutoff)
     return fact_from_state(state, read_table(spark, root, "media_stats"), read_table(spark, root, "media_engagement"))
 
 
@@ -184,37 +171,22 @@ def visitor_state(events: DataFrame) -> DataFrame:
     return events.groupBy(F.col("visitor_key").alias("visitor_id")).agg(*picks)
 
 
-def with_visitor_bucket(state: DataFrame, buckets: int) -> DataFrame:
-    """Add `_vbucket`, a hash of the visitor key (null included), and spread the rows
-    into `buckets` partitions by it, the layout the stored state is bucketed on."""
-    return state.withColumn("_vbucket", F.xxhash64("visitor_id")).repartition(buckets, "_vbucket")
-
-
-def merge_visitor_state(stored: DataFrame, new: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """A new row replaces a stored attribute only when it is earlier by the same order.
-
-    The stored state is bucketed on the visitor hash and the new rows are
-    shuffled into the same buckets, so the stored state is merged in place.
-    """
-    return (
-        stored.unionByName(with_visitor_bucket(new, buckets).select(*stored.columns))
-        .groupBy("_vbucket", "visitor_id")
-        .agg(F.min("ip").alias("ip"), F.min("country").alias("country"))
-        .select(*stored.columns)
-    )
+def combine_visitor_state(picks: DataFrame) -> DataFrame:
+    """Per visitor and attribute, the earliest of the rows that several merges picked."""
+    return picks.groupBy("visitor_id").agg(F.min("ip").alias("ip"), F.min("country").alias("country"))
 
 
 def dim_visitor_from_state(state: DataFrame) -> DataFrame:
     return state.select("visitor_id", F.col("ip.v").alias("ip_address"), F.col("country.v").alias("country"))
 
 
-VISITOR_STATE = StateKind(visitor_state, merge_visitor_state, with_visitor_bucket, "_vbucket")
+VISITOR_STATE = StateKind(visitor_state, combine_visitor_state)
 
 
-def upsert_dim_visitor(spark: SparkSession, root: str, cutoff=None, buckets: int | None = None) -> DataFrame:
+def upsert_dim_visitor(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
     """Build the visitor dimension from early batches, merge the later ones (twice), return it."""
     events = read_table(spark, root, "play_events")
-    return dim_visitor_from_state(_merge_in_two_steps(events, "visitor_state", VISITOR_STATE, cutoff, buckets))
+    return dim_visitor_from_state(_merge_in_two_steps(events, "visitor_state", VISITOR_STATE, cutoff))
 
 
 # --- latest stats and the video dimension ---------------------------------------------

@@ -67,53 +67,22 @@ class VersionedTable:
         path = self.current_path()
         return None if path is None else self.spark.read.parquet(path)
 
-    def read_version(self, version: int | None) -> DataFrame | None:
-        """One version, or None when it has not been committed."""
-        if version is None or not committed(self.spark, self.path_of(version)):
-            return None
-        return self.spark.read.parquet(self.path_of(version))
+    def committed_versions(self) -> list[int]:
+        """All committed version numbers."""
+        return [v for v in self.versions() if committed(self.spark, self.path_of(v))]
+
+    def read_versions(self, versions: list[int]) -> DataFrame | None:
+        """The rows of several committed versions together, or None when none is asked for."""
+        return self.spark.read.parquet(*map(self.path_of, versions)) if versions else None
 
     def read_all(self) -> DataFrame | None:
         """The rows of every committed version together, for tables that only gain rows."""
-        paths = [self.path_of(v) for v in self.versions() if committed(self.spark, self.path_of(v))]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.read_versions(self.committed_versions())
 
     def next_version(self) -> int:
         """The number after every version present, committed or not."""
         return max(self.versions(), default=0) + 1
 
-    def _catalog_name(self, database: str, version: int) -> str:
-        stem = re.sub(r"[^A-Za-z0-9_]", "_", self.root.rstrip("/").rsplit("/", 2)[-2] + "_" + self.root.rsplit("/", 1)[-1])
-        return f"{database}.{stem}_v{version:06d}"
-
-    def write_bucketed(
-        self, df: DataFrame, column: str, buckets: int, database: str, version: int | None = None
-    ) -> str:
-        """Write the next version bucketed on `column` and register it, so later reads
-        can aggregate or join on `column` without shuffling this table."""
-        version = version or self.next_version()
-        path = self.path_of(version)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        (
-            df.write.mode("errorifexists")
-            .bucketBy(buckets, column)
-            .sortBy(column)
-            .option("path", path)
-            .saveAsTable(self._catalog_name(database, version))
-        )
-        return path
-
-    def read_bucketed(self, database: str) -> DataFrame | None:
-        """The newest committed version, through its bucketed catalog entry when the
-        session knows it, else as plain Parquet."""
-        v = self.current_version()
-        if v is None:
-            return None
-        name = self._catalog_name(database, v)
-        if self.spark.catalog.tableExists(name):
-            return self.spark.table(name)
-        return self.spark.read.parquet(self.path_of(v))
-
     def write(self, df: DataFrame, partition_by: list[str] | None = None, version: int | None = None) -> str:
         """Write `df` as the next version, or as a given new one, and return its folder."""
         path = self.path_of(version or self.next_version())

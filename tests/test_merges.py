@@ -32,22 +32,39 @@ FIRST, SECOND, LATE, UNTIMED = (
 )
 
 
-@pytest.mark.parametrize("stop_at", ["batches", "state"])
-def test_a_stopped_merge_counts_every_batch_once(spark, monkeypatch, stop_at):
-    state = VersionedTable.under_work_root(spark, "fact_state")
+@pytest.mark.parametrize("kind", [inc.FACT_STATE, inc.VISITOR_STATE], ids=["fact", "visitor"])
+@pytest.mark.parametrize("stop_at", ["batches", "state", "folded"])
+def test_a_stopped_merge_counts_every_batch_once(spark, monkeypatch, stop_at, kind):
+    state = VersionedTable.under_work_root(spark, "event_state")
     early, everything = _events(spark, [(FIRST, 3)]), _events(spark, [(FIRST, 3), (SECOND, 4), (LATE, 2), (UNTIMED, 1)])
-    inc.merge_new_events(early, state, inc.FACT_STATE, 2)
+    inc.merge_new_events(early, state, kind, fold_after=2)
+    stopped = {"batches": inc.merged_batches(state), "state": state, "folded": inc.folded_state(state)}[stop_at].root
+    write = VersionedTable.write
 
-    def stop(*args, **kwargs):
-        raise RuntimeError("stopped")
+    def stop(table, *args, **kwargs):
+        if table.root == stopped:
+            raise RuntimeError("stopped")
+        return write(table, *args, **kwargs)
 
     with monkeypatch.context() as m:
-        m.setattr(VersionedTable, "write" if stop_at == "batches" else "write_bucketed", stop)
+        m.setattr(VersionedTable, "write", stop)
         with pytest.raises(RuntimeError):
-            inc.merge_new_events(everything, state, inc.FACT_STATE, 2)
+            inc.merge_new_events(everything, state, kind, fold_after=2)
     for _ in range(2):
-        merged = inc.merge_new_events(everything, state, inc.FACT_STATE, 2)
-        assert same_rows(rows_of_spark(merged.drop("_grain")), rows_of_spark(inc.fact_state(everything)))
+        merged = inc.merge_new_events(everything, state, kind, fold_after=2)
+        assert same_rows(rows_of_spark(merged), rows_of_spark(kind.summarise(everything)))
+
+
+def test_a_merge_stores_only_what_new_batches_add(spark):
+    state = VersionedTable.under_work_root(spark, "fact_state")
+    batches = [(f"all_events_2025-06-{day}T06-00-00.json", day - 9) for day in range(10, 15)]
+    for n in range(1, 6):
+        events = _events(spark, batches[:n])
+        merged = inc.merge_new_events(events, state, inc.FACT_STATE, fold_after=3)
+        assert same_rows(rows_of_spark(merged), rows_of_spark(inc.fact_state(events)))
+    added = [state.read_versions([v]).agg(F.sum("play_count")).first()[0] for v in state.committed_versions()]
+    assert added == [1, 2, 3, 4, 5]
+    assert inc.folded_state(state).committed_versions() == [3]
 
 
 def _snapshots(spark, titles):

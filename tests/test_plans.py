@@ -75,36 +75,3 @@ def test_partitioned_fact_layout_bounds_files_per_day(spark, scratch):
     assert days
     for d in days:
         assert len([f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")]) <= 2
-
-
-def test_fact_state_merge_shuffles_only_new_rows(spark):
-    from mediamart.plans import incremental as inc
-    from mediamart.sources.versioned import VersionedTable
-
-    events = read_table(spark, data_dir("sf0.001"), "play_events")
-    table = VersionedTable.under_work_root(spark, "fact_state")
-    table.write_bucketed(inc.with_grain(inc.fact_state(events), 8), "_grain", 8, inc.STATE_DATABASE)
-    stored = table.read_bucketed(inc.STATE_DATABASE)
-    p = plan(inc.merge_fact_state(stored, inc.fact_state(events.filter("percent_viewed > 0.5")), 8))
-    scans = [line for line in p.splitlines() if line.strip().startswith("Bucketed:")]
-    assert any("true" in line for line in scans), p
-    shuffles = [line for line in p.splitlines() if line.strip().startswith("Arguments: hashpartitioning(")]
-    on_grain = [line for line in shuffles if "hashpartitioning(_grain" in line]
-    # The only shuffle on the key hash is the one that puts the new rows into buckets.
-    assert len(on_grain) == 1 and "REPARTITION_BY_NUM" in on_grain[0], shuffles
-
-
-def test_visitor_state_merge_shuffles_only_new_rows(spark):
-    from mediamart.plans import incremental as inc
-    from mediamart.sources.versioned import VersionedTable
-
-    events = read_table(spark, data_dir("sf0.001"), "play_events")
-    table = VersionedTable.under_work_root(spark, "visitor_state")
-    state = inc.with_visitor_bucket(inc.visitor_state(events), 8)
-    table.write_bucketed(state, "_vbucket", 8, inc.STATE_DATABASE)
-    stored = table.read_bucketed(inc.STATE_DATABASE)
-    p = plan(inc.merge_visitor_state(stored, inc.visitor_state(events.filter("percent_viewed > 0.5")), 8))
-    shuffles = [line for line in p.splitlines() if line.strip().startswith("Arguments: hashpartitioning(")]
-    on_bucket = [line for line in shuffles if "hashpartitioning(_vbucket" in line]
-    # The only shuffle on the visitor hash is the one that puts the new rows into buckets.
-    assert len(on_bucket) == 1 and "REPARTITION_BY_NUM" in on_bucket[0], shuffles
