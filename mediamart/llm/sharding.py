@@ -42,6 +42,9 @@ def shuffle_into_shards(
     every run. Rows with a null key share a shard, as do repeated rows. An
     input column with one of the three names is replaced. An empty table gives
     an empty result.
+
+    Each bucket is one task. On very large corpora, raise `bucket_bytes` as far
+    as the executors' memory allows to keep the number of tasks down.
     """
     docs = docs.drop("shard", "grown_shard", "slot")
     total = docs.agg(F.sum(size_of(F.col("text")))).first()[0] or 0
