@@ -152,6 +152,20 @@ def test_changed_numbers_and_names_are_still_found_unless_inconsistent(spark):
     assert {r["doc_id"] for r in decontamination.without_questions(docs, items).collect()} == {3, 4, 5, 6}
 
 
+def test_changed_names_are_found_at_sentence_starts_and_in_any_case(spark):
+    question = "Alice has 5 apples. Alice buys 3 more. Alice gives 2 to Tom. How many apples does Alice have left?"
+    opening = "Alice picked 5 ripe apples near the river. Later she sold 3 baskets of them at the old market in town."
+    changed = question.replace("Alice", "Peter")
+    rows = [(1, changed), (2, changed.upper()), (3, changed.lower()), (4, changed.replace("Peter", "PETER")), (5, question.lower())]
+    rows += [(6, question.replace("Alice", "Peter", 2)), (7, "He has 5 apples. He buys 3 more pears. How many does he have left?")]
+    rows += [(8, opening.replace("Alice", "Peter")), (9, "Kim is the president of Kenya now."), (10, "the president of the club")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = [(1, question), (2, opening), (3, "Who is the president of France?")]
+    found = decontamination.find_questions(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, 1) for i in range(1, 6)} | {(8, 2)}
+    assert all(r["found"] == 1 for r in found)
+
+
 def _best_split(text: str, scores: dict[str, float], byte_score: float) -> int:
     """Tokens of the best split, over all ways to cut the text."""
     best = None
