@@ -5,11 +5,15 @@ Corput point, and the source whose stretch of the cumulative weights holds that
 point fills the slot; any run of slots then holds the sources in nearly the
 right proportion. A source's slots are ranked, and its documents, shuffled and
 laid end to end, are cut into as many blocks of equal token count as it has
-slots. A source that is used more than once simply starts again.
+slots. A source that is used more than once simply starts again, until its
+blocks are full. A document is taken each time its first word falls into a
+block, and comes at the place of that block's slot in the mix.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -87,17 +91,25 @@ def lay_out(docs: DataFrame, seed: int = 11, bucket_words: int = BUCKET_WORDS, *
     `docs` has `text` and `source`; null is a source of its own. Adds `mix_size`
     (words of the text), `mix_source_size`, `mix_target`, `mix_taken` (words taken,
     repeats counted), `mix_parts` (words taken in each pass over the source, from
-    the text's beginning: all of them, except where the target is reached) and
-    `mix_slot` (where the schedule places its first word; null if not taken).
-    `law` is passed on to `source_targets`. The order of documents follows a
-    seeded hash of all columns, so reruns agree. Input columns that begin with
-    `mix_` are dropped. An empty table gives an empty result.
+    the text's beginning: all of them, except where the target is reached),
+    `mix_places` (where each pass puts the text in the mix: the slot, and as its
+    fraction the place inside the slot; null if not taken) and `mix_slot` (the
+    first pass's slot). `law` is passed on to `source_targets`. The order of
+    documents follows a seeded hash of all columns, so reruns agree. Input columns
+    that begin with `mix_` are dropped. An empty table gives an empty result.
     """
+    return _laid_out(docs, seed, bucket_words, **law)[0]
+
+
+def _laid_out(docs: DataFrame, seed: int = 11, bucket_words: int = BUCKET_WORDS, **law) -> tuple[DataFrame, int]:
+    """The result of `lay_out`, and the number of buckets that hold the documents."""
     docs = docs.select(*(c for c in docs.columns if not c.startswith("mix_")))
     sized = docs.withColumns({"mix_size": words_in(F.col("text")), "mix_order": F.xxhash64(F.lit(seed), *docs.columns)})
     sizes = sized.groupBy("source").agg(F.sum("mix_size").alias("source_size"))
-    words = sizes.agg(F.sum("source_size")).first()[0] or 0
     targets = source_targets(sizes, **law)
+    passes = F.ceil(F.try_divide("target", "source_size"))
+    total = targets.agg(F.sum("source_size").alias("words"), F.max(passes).alias("passes")).first()
+    buckets = int((total["words"] or 0) // bucket_words + 1)
     slots = schedule(targets)
     used = slots.groupBy(F.col("source").alias("slot_source")).agg(F.count("*").alias("mix_blocks"))
     plan = targets.join(used, F.col("source").eqNullSafe(F.col("slot_source")), "left").select(
@@ -107,7 +119,7 @@ def lay_out(docs: DataFrame, seed: int = 11, bucket_words: int = BUCKET_WORDS, *
         F.coalesce("mix_blocks", F.lit(0)).alias("mix_blocks"),
     )
 
-    sized = sized.withColumn("mix_bucket", F.pmod("mix_order", F.lit(int(words // bucket_words) + 1)))
+    sized = sized.withColumn("mix_bucket", F.pmod("mix_order", F.lit(buckets)))
     before = Window.partitionBy("source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
     loads = sized.groupBy("source", "mix_bucket").agg(F.sum("mix_size").alias("load"))
     loads = loads.withColumn("mix_begin", F.coalesce(F.sum("load").over(before), F.lit(0)))
@@ -119,40 +131,53 @@ def lay_out(docs: DataFrame, seed: int = 11, bucket_words: int = BUCKET_WORDS, *
     laid = sized.withColumn("mix_offset", F.coalesce(F.sum("mix_size").over(inside), F.lit(0))).join(
         loads, F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("mix_bucket") == F.col("mix_load_bucket"))
     )
-    offset, size, source_size = F.col("mix_begin") + F.col("mix_offset"), F.col("mix_size"), F.col("mix_source_size")
-    passes = F.greatest(F.ceil(F.col("mix_target") / F.greatest(source_size, F.lit(1))), F.lit(1)).cast("long")
-    zero = F.lit(0).cast("long")
-    parts = F.transform(
-        F.sequence(zero, passes - 1),
-        lambda p: F.greatest(zero, F.least(F.round("mix_target").cast("long") - p * source_size - offset, size)),
-    )
-    block = F.least(F.floor(offset / F.col("mix_target") * F.col("mix_blocks")), F.col("mix_blocks") - 1)
-    laid = laid.withColumn("mix_parts", parts).withColumn("mix_taken", F.aggregate("mix_parts", zero, lambda a, b: a + b))
-    laid = laid.withColumn("mix_rank", F.when(F.col("mix_taken") > 0, block))
     # The schedule has 2 ** SLOT_BITS rows, and one more for each source too small for a slot of its own.
-    slots = F.broadcast(slots.toDF("mix_slot_source", "mix_slot_rank", "mix_slot"))
-    placed = laid.join(
-        slots,
-        F.col("source").eqNullSafe(F.col("mix_slot_source")) & (F.col("mix_rank") == F.col("mix_slot_rank")),
-        "left",
-    )
-    return placed.select(
-        *docs.columns, "mix_size", "mix_source_size", "mix_target", "mix_taken", "mix_parts", "mix_slot"
+    slots = F.broadcast(slots.toDF("mix_slot_source", "mix_slot_rank", "mix_found"))
+    target, parts, places = F.round("mix_target").cast("long"), [], []
+    for turn in range(int(total["passes"] or 1)):
+        begin = F.col("mix_begin") + F.col("mix_offset") + turn * F.col("mix_source_size")
+        block = F.when(F.col("mix_size") > 0, F.try_divide(begin, target) * F.col("mix_blocks"))
+        part, place = f"mix_part_{turn}", f"mix_place_{turn}"
+        # A pass beyond the source's last block finds no slot.
+        laid = laid.join(
+            slots, F.col("source").eqNullSafe(F.col("mix_slot_source")) & (F.floor(block) == F.col("mix_slot_rank")), "left"
+        )
+        laid = laid.withColumns(
+            {
+                part: F.when(F.col("mix_found").isNotNull(), F.least("mix_size", target - begin)).otherwise(F.lit(0)).cast("long"),
+                place: F.col("mix_found") + (block - F.floor(block)),
+            }
+        ).drop("mix_slot_source", "mix_slot_rank", "mix_found")
+        parts.append(F.col(part))
+        places.append(F.col(place))
+    placed = laid.select(
+        *docs.columns,
+        "mix_size",
+        "mix_source_size",
+        "mix_target",
+        reduce(Column.__add__, parts).alias("mix_taken"),
+        F.array(*parts).alias("mix_parts"),
+        F.array(*places).alias("mix_places"),
+        F.floor(places[0]).alias("mix_slot"),
     )
+    return placed, buckets
 
 
 def mixed_documents(docs: DataFrame, **law) -> DataFrame:
-    """The mix itself, with the columns of `docs`: one row for each time a document is taken.
+    """The mix itself, with the columns of `docs`: one row for each time a document is taken, in the schedule's order.
 
     A document that is taken in part keeps its first words, joined by one space.
     Documents without words are never taken.
     """
-    laid = lay_out(docs, **law)
-    taken = laid.withColumn("mix_part", F.explode("mix_parts")).where("mix_part > 0")
+    laid, buckets = _laid_out(docs, **law)
+    copies = laid.withColumn("mix_copy", F.explode(F.arrays_zip("mix_parts", "mix_places"))).where("mix_copy.mix_parts > 0")
+    taken = copies.withColumns({"mix_part": F.col("mix_copy.mix_parts"), "mix_place": F.col("mix_copy.mix_places")})
     words = F.split(F.trim(F.regexp_replace("text", _BLANKS, " ")), " ")
     cut = F.array_join(F.slice(words, 1, F.col("mix_part").cast("int")), " ")
     text = F.when(F.col("mix_part") < F.col("mix_size"), cut).otherwise(F.col("text"))
-    mixed = taken.withColumn("text", text)
+    # Slots hold equally many words, so equal stretches of the schedule make even partitions.
+    stretch = F.floor(F.col("mix_place") / (1 << SLOT_BITS) * buckets).cast("int")
+    mixed = taken.withColumn("text", text).repartitionById(buckets, stretch).sortWithinPartitions("mix_place")
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return mixed.select(*(c for c in docs.columns if not c.startswith("mix_")))

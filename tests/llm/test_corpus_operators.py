@@ -140,6 +140,25 @@ def test_schedule_spreads_each_source_evenly(spark):
         assert abs(part["a"] - 64) <= 2 and abs(part["b"] - 38.4) <= 2
 
 
+def test_mixed_documents_follow_the_schedule_in_every_pass(spark):
+    rows = [(i, f"{'abc'[i % 3]} {i} " + "w " * (i % 7), "abc"[i % 3]) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    laid = mixing.lay_out(docs, bucket_words=3000).collect()
+    assert any(len([p for p in r["mix_parts"] if p]) == 2 for r in laid)
+    copies = [(place, r["doc_id"]) for r in laid for part, place in zip(r["mix_parts"], r["mix_places"], strict=True) if part]
+    assert len({place for place, _ in copies}) == len(copies)
+    mixed = mixing.mixed_documents(docs, bucket_words=3000).collect()
+    assert [r["doc_id"] for r in mixed] == [doc_id for _, doc_id in sorted(copies)]
+    targets = {r["source"]: r["mix_target"] for r in laid}
+    step = len(mixed) // 8
+    for begin in range(0, 8 * step, step):
+        words = Counter()
+        for r in mixed[begin : begin + step]:
+            words[r["source"]] += len(r["text"].split())
+        for source, target in targets.items():
+            assert words[source] / sum(words.values()) == pytest.approx(target / sum(targets.values()), abs=0.03)
+
+
 def test_changed_numbers_and_names_are_still_found_unless_inconsistent(spark):
     question = "In the morning old Maria bought 12 red apples and gave Maria 5 km of rope for 12 days of hard work."
     changed = question.replace("Maria", "Peter").replace("12", "340").replace("5", "7.5")
