@@ -24,7 +24,8 @@ SLOT_BITS = 16
 #: Words in one bucket of a source's shuffled documents, which are laid end to end bucket by bucket.
 BUCKET_WORDS = 2_000_000
 
-_BLANKS = r"[ \t-\r]+"
+#: Where a word begins after white space.
+_WORD_START = r"(?<=[ \t-\r])(?=[^ \t-\r])"
 
 
 def words_in(text: Column) -> Column:
@@ -166,14 +167,16 @@ def _laid_out(docs: DataFrame, seed: int = 11, bucket_words: int = BUCKET_WORDS,
 def mixed_documents(docs: DataFrame, **law) -> DataFrame:
     """The mix itself, with the columns of `docs`: one row for each time a document is taken, in the schedule's order.
 
-    A document that is taken in part keeps its first words, joined by one space.
+    A document that is taken in part keeps its beginning as it is written, up to the last word taken.
     Documents without words are never taken.
     """
     laid, buckets = _laid_out(docs, **law)
     copies = laid.withColumn("mix_copy", F.explode(F.arrays_zip("mix_parts", "mix_places"))).where("mix_copy.mix_parts > 0")
     taken = copies.withColumns({"mix_part": F.col("mix_copy.mix_parts"), "mix_place": F.col("mix_copy.mix_places")})
-    words = F.split(F.trim(F.regexp_replace("text", _BLANKS, " ")), " ")
-    cut = F.array_join(F.slice(words, 1, F.col("mix_part").cast("int")), " ")
+    # White space before the first word is a piece of its own.
+    pieces = F.col("mix_part").cast("int") + F.regexp_like("text", F.lit(r"\A[ \t-\r]")).cast("int")
+    begun = F.array_join(F.slice(F.split("text", _WORD_START), 1, pieces), "")
+    cut = F.regexp_replace(begun, r"(?<![ \t-\r])[ \t-\r]+\z", "")
     text = F.when(F.col("mix_part") < F.col("mix_size"), cut).otherwise(F.col("text"))
     # Slots hold equally many words, so equal stretches of the schedule make even partitions.
     stretch = F.floor(F.col("mix_place") / (1 << SLOT_BITS) * buckets).cast("int")

@@ -159,6 +159,15 @@ def test_mixed_documents_follow_the_schedule_in_every_pass(spark):
             assert words[source] / sum(words.values()) == pytest.approx(target / sum(targets.values()), abs=0.03)
 
 
+def test_a_text_taken_in_part_keeps_its_white_space(spark):
+    texts = {i: "\n  " * (i % 2) + f"title {i}\n\n" + "two  words\tand\nmore " * 9 for i in range(8)}
+    docs = spark.createDataFrame([(i, t, "ab"[i // 5]) for i, t in texts.items()], "doc_id long, text string, source string")
+    for seed in range(3):
+        rows = mixing.mixed_documents(docs, seed=seed).collect()
+        assert all(texts[r["doc_id"]].startswith(r["text"]) for r in rows)
+        assert any(r["text"] != texts[r["doc_id"]] for r in rows)
+
+
 def test_changed_numbers_and_names_are_still_found_unless_inconsistent(spark):
     question = "In the morning old Maria bought 12 red apples and gave Maria 5 km of rope for 12 days of hard work."
     changed = question.replace("Maria", "Peter").replace("12", "340").replace("5", "7.5")
