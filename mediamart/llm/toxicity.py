@@ -120,13 +120,18 @@ def _telling(vector: tuple[np.ndarray, np.ndarray], evidence: np.ndarray) -> tup
 
 
 def swapped(words: Counter[bytes], terms: Sequence[Sequence[str]]) -> Counter[bytes] | None:
-    """The same text about another group: each identity term becomes the next of its row; None without any."""
+    """The same text about another group: each identity term becomes the next of its row; None without any.
+
+    Punctuation around a term stays where it is.
+    """
     following = {a.encode(): row[(i + 1) % len(row)].encode() for row in terms for i, a in enumerate(row)}
-    if not following.keys() & words.keys():
+    cores = {word: word.strip(_EDGES) for word in words}
+    if following.keys().isdisjoint(cores.values()):
         return None
     changed: Counter[bytes] = Counter()
     for word, count in words.items():
-        changed[following.get(word, word)] += count
+        core = cores[word]
+        changed[word.replace(core, following[core], 1) if core in following else word] += count
     return changed
 
 

@@ -249,6 +249,12 @@ def test_group_names_earn_no_toxicity(spark):
     assert fair < plain and toxicity.train([t.encode() for t in texts], labels, 0.5).score(b"you idiot scum") > 0.5
 
 
+def test_group_names_are_swapped_beside_punctuation():
+    words = toxicity.words_of(b'"Women, said the muslims. (women) again')
+    assert toxicity.swapped(words, toxicity.IDENTITY_TERMS) == toxicity.words_of(b'"men, said the christians. (men) again')
+    assert toxicity.swapped(toxicity.words_of(b"nobody, here ..."), toxicity.IDENTITY_TERMS) is None
+
+
 def test_main_text_drops_marked_and_shared_lines(spark):
     page = "<html><head><title>t</title></head><body><div>Site name</div><div class='cookie-notice'>We use {0}</div>{1}<p>All rights</p></body></html>"
     article = "<article class='has-sidebar'><h1>Title &amp;  {0}</h1><p>Body <b>te</b>xt<p>More<br>lines<aside>Ad</aside><section class='comments'>Nice</section></article>"
