@@ -32,7 +32,7 @@ from mediamart.sources.sinks import store
 #: How a byte-level BPE cuts a text into words.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of the texts, or of their token ids, that are worked on at once; a longer text is on its own.
-_STRETCH = 1 << 20
+_STRETCH = 1 << 19
 #: Vectors that one task adds up.
 _FAN_IN = 32
 
@@ -43,9 +43,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class PerfectHash:
     """Gives each of n distinct keys a place from 0 to n - 1 of its own; other keys get -1.
 
-    Keys are dealt to twice as many slots as there are keys. Those alone in
-    their slot stay, the others go on to the next, smaller table. The keys
-    themselves are kept by place, so that a lookup can be verified.
+    Keys are dealt to at least twice as many slots as there are keys. Those
+    alone in their slot stay, the others go on to the next, smaller table. The
+    keys themselves are kept by place, so that a lookup can be verified.
     """
 
     def __init__(self, keys: np.ndarray) -> None:
@@ -53,9 +53,9 @@ class PerfectHash:
         self.keys = np.empty(len(keys), np.uint64)
         placed, rest = 0, keys.astype(np.uint64)
         while len(rest):
-            slots = self._slots(rest, len(self.tables), 2 * len(rest))
-            alone = np.bincount(slots, minlength=2 * len(rest)) == 1
-            places = np.full(len(alone), -1, np.int32)
+            places = np.full(2 << len(rest).bit_length(), -1, np.int32)
+            slots = self._slots(rest, len(self.tables), len(places))
+            alone = np.bincount(slots, minlength=len(places)) == 1
             places[alone] = np.arange(placed, placed + alone.sum())
             stays = alone[slots]
             self.keys[places[slots[stays]]] = rest[stays]
@@ -66,17 +66,18 @@ class PerfectHash:
     def _slots(keys: np.ndarray, level: int, count: int) -> np.ndarray:
         mixed = (keys + np.uint64(level + 1)) * _MULTIPLIER
         mixed = (mixed ^ (mixed >> np.uint64(32))) * _MULTIPLIER
-        return ((mixed ^ (mixed >> np.uint64(29))) % np.uint64(count)).astype(np.int64)
+        return ((mixed ^ (mixed >> np.uint64(29))) & np.uint64(count - 1)).astype(np.int64)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         keys = keys.astype(np.uint64)
-        places = np.full(len(keys), -1, np.int64)
+        places, left = np.full(len(keys), -1, np.int64), np.arange(len(keys))
         for level, slots in enumerate(self.tables):
-            open_ = np.flatnonzero(places < 0)
-            places[open_] = slots[self._slots(keys[open_], level, len(slots))]
-        known = places >= 0
-        known[known] = self.keys[places[known]] == keys[known]
-        return np.where(known, places, -1)
+            found = slots[self._slots(keys[left], level, len(slots))]
+            places[left] = found
+            left = left[found < 0]
+        known = np.flatnonzero(places >= 0)
+        places[known[self.keys[places[known]] != keys[known]]] = -1
+        return places
 
 
 @dataclass(frozen=True)
@@ -126,21 +127,20 @@ class Tokenizers:
 
 
 @lru_cache(maxsize=2)
-def _loaded(tokenizers: Tokenizers) -> tuple[tiktoken.Encoding, SentencePieceProcessor, list[bytes], list[bytes]]:
-    """Both tokenizers and their tokens' bytes, once for each worker process."""
-    first, second = tokenizers.first_bytes(), tokenizers.second_bytes()
-    ranks = {token: i for i, token in enumerate(first) if token}
+def _loaded(tokenizers: Tokenizers) -> tuple[tiktoken.Encoding, SentencePieceProcessor, list[bytes]]:
+    """Both tokenizers and the bytes of the second one's tokens, once for each worker process."""
+    ranks = {token: i for i, token in enumerate(tokenizers.first_bytes()) if token}
     encoding = tiktoken.Encoding("first", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
-    return encoding, SentencePieceProcessor(model_proto=tokenizers.second), first, second
+    return encoding, SentencePieceProcessor(model_proto=tokenizers.second), tokenizers.second_bytes()
 
 
 def encode(tokenizers: Tokenizers, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
     """Token ids of each whole text under both, with a space before it; none where a tokenizer does not give its bytes back."""
-    encoding, model, first, second = _loaded(tokenizers)
+    encoding, model, second = _loaded(tokenizers)
     for text, b in zip(texts, model.encode(texts, num_threads=1), strict=True):
         whole, a = f" {text}".encode(), encoding.encode_ordinary(f" {text}")
-        same = text and b"".join(map(first.__getitem__, a)) == whole == b"".join(map(second.__getitem__, b))
-        yield (a, b) if same else ([], [])
+        # The first tokenizer has a token for every byte, so only the second can lose some.
+        yield (a, b) if text and b"".join(map(second.__getitem__, b)) == whole else ([], [])
 
 
 def pairs_that_may_end_together(first: list[bytes], second: list[bytes]) -> np.ndarray:
@@ -183,8 +183,8 @@ class Aligned:
         """The place of each link's pair."""
         return places(pair_key(self.a[self.a_ends], self.b[self.b_ends]))
 
-    def groups(self, numbers: list[str]) -> list[str]:
-        """Each text's groups; `numbers` has three forms of every id, before `,`, `|` and `;`."""
+    def groups(self, numbers: np.ndarray) -> list[str]:
+        """Each text's groups; `numbers` has every id with `,`, `|` and `;` behind it, filled up with zero bytes."""
         a_at, b_at = np.arange(len(self.a)), np.arange(len(self.b))
         # A token comes after all groups before its own, and those of `b` after their group's of `a` too.
         a_at += np.append(0, self.b_ends + 1)[np.searchsorted(self.a_ends, a_at)]
@@ -193,9 +193,9 @@ class Aligned:
         forms[a_at], forms[b_at] = self.a * 3, self.b * 3
         forms[a_at[self.a_ends]] += 1
         forms[b_at[self.b_ends]] += 2
-        written = list(map(numbers.__getitem__, forms.tolist()))
-        ends = np.cumsum(self.a_sizes + self.b_sizes).tolist()
-        return ["".join(written[begin:end])[:-1] for begin, end in zip([0, *ends], ends, strict=False)]
+        written, ends = numbers[forms], np.cumsum(self.a_sizes + self.b_sizes).tolist()
+        texts = (written[begin:end].tobytes().translate(None, b"\0") for begin, end in zip([0, *ends], ends, strict=False))
+        return [text[:-1].decode() for text in texts]
 
 
 def link(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray, lengths: list[np.ndarray]) -> Aligned:
@@ -207,7 +207,7 @@ def link(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray,
 
 
 def _encoded(docs: DataFrame, kept: list[str], tokenizers: Tokenizers) -> DataFrame:
-    """The `kept` columns with the token ids of each whole text, `a` and `b`, as 32-bit numbers; none where bytes get lost."""
+    """The `kept` columns with the token ids of each whole text, `a` and `b`, as 16-bit numbers; none where bytes get lost."""
     schema = StructType([*(docs.schema[c] for c in kept), StructField("a", BinaryType()), StructField("b", BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,7 +215,7 @@ def _encoded(docs: DataFrame, kept: list[str], tokenizers: Tokenizers) -> DataFr
             for part in _parts(batch, batch.column(len(kept))):
                 texts = [text or "" for text in part.column(len(kept)).to_pylist()]
                 ids = encode(tokenizers, texts)
-                made = [pa.array([np.array(own, np.int32).tobytes() for own in side], pa.binary()) for side in zip(*ids, strict=True)]
+                made = [pa.array([np.array(own, np.uint16).tobytes() for own in side], pa.binary()) for side in zip(*ids, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *made], [*kept, "a", "b"])
 
     return docs.select(*kept, "text").mapInArrow(run, schema)
@@ -235,8 +235,8 @@ def _links(batches: Iterator[pa.RecordBatch], lengths: list[np.ndarray]) -> Iter
     for batch in batches:
         for part in _parts(batch, batch.column(batch.num_columns - 1)):
             sides = [column.to_pylist() for column in part.columns[-2:]]
-            ids = [np.frombuffer(b"".join(side), np.int32).astype(np.int64) for side in sides]
-            yield part, link(*ids, *(np.array([len(own) // 4 for own in side]) for side in sides), lengths)
+            ids = [np.frombuffer(b"".join(side), np.uint16).astype(np.int64) for side in sides]
+            yield part, link(*ids, *(np.array([len(own) // 2 for own in side]) for side in sides), lengths)
 
 
 def _counted(lengths: list[np.ndarray], places: PerfectHash) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -287,6 +287,8 @@ def align(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     """
     kept = [c for c in docs.columns if c not in ("text", *_NUMBERS, "groups")]
     vocabularies = [tokenizers.first_bytes(), tokenizers.second_bytes()]
+    if max(map(len, vocabularies)) > 1 << 16:
+        raise ValueError("token ids are stored in 16 bits")
     lengths = [np.array([len(token) for token in tokens]) for tokens in vocabularies]
     places = PerfectHash(pairs_that_may_end_together(*vocabularies))
     encoded = store(_encoded(docs, kept, tokenizers), "token-ids")
@@ -301,7 +303,7 @@ def align(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     types = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = [f"{i}{mark}" for i in range(max(map(len, lengths))) for mark in ",|;"]
+        numbers = np.array([f"{i}{mark}".encode() for i in range(max(map(len, lengths))) for mark in ",|;"])
         for rows, found in _links(batches, lengths):
             pairs, count = found.places(places), rows.num_rows
             text_of = np.repeat(np.arange(count), found.b_sizes)[found.b_ends]

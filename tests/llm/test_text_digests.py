@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -122,9 +123,10 @@ def _aligned(texts: dict[int, str | None], folder: str) -> dict[int, tuple]:
         pieces = "".join(second.id_to_piece(t) if not second.is_byte(t) else "?" for t in sides[1]).replace("▁", " ")
         if text and ("▁" in text or "?" not in pieces and pieces != f" {text}"):
             sides = [[], []]
-        ends = [list(np.cumsum([length[t] for t in side])) for length, side in zip(lengths, sides, strict=True)]
-        common = sorted(set(ends[0]) & set(ends[1]))
-        at = [[0, *(own.index(end) + 1 for end in common)] for own in ends]
+        sums = [list(accumulate(length[t] for t in side)) for length, side in zip(lengths, sides, strict=True)]
+        ends = [{end: n for n, end in enumerate(own, 1)} for own in sums]
+        common = sorted(ends[0].keys() & ends[1].keys())
+        at = [[0, *(own[end] for end in common)] for own in ends]
         groups = [[side[at[k][n] : at[k][n + 1]] for k, side in enumerate(sides)] for n in range(len(common))]
         links[i] = [(a[-1], b[-1]) for a, b in groups]
         written = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
