@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,10 @@ WINDOW = 5
 SCREEN_SHIFT = 22
 SCREEN_BITS = 1 << SCREEN_SHIFT
 
+NUMBER_WORDS = frozenset(
+    b"one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen "
+    b"nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion".split()
+)
 UNITS = frozenset(
     b"mm cm m km in ft yd mi mg g kg t lb oz ml cl l gal s sec min h hr hrs ms kb mb gb tb hz khz mhz ghz w kw mwh kwh "
     b"v a k c f % percent inches feet yards miles grams kilograms pounds ounces liters litres gallons seconds minutes "
@@ -48,38 +52,45 @@ FUNCTION_WORDS = frozenset(
     b"where why how if in on at of for from to by with and or but as than is are was were be been has have had do does did "
     b"not no so there then after before during each every all some any".split()
 )
+_PLACEHOLDERS = UNITS | NUMBER_WORDS
 _EDGES = b".,!?;:\"'()[]{}"
 _NUMBER = re.compile(rb"[+\-$]?(?:\d[\d.,:/]*)(%|[a-z]{1,3})?")
 _SENTENCE_END = (b".", b"!", b"?", b":")
 _NUMBER_CODE, _NAME_CODE, _UNIT_CODE = 1, 2, 3
 #: What is known of a word besides its code.
 _ENDS, _CAPITAL, _SHOUTED, _FUNCTION = 1, 2, 4, 8
+_CODE = (1 << 60) - 1
 #: Words a task remembers before it starts afresh.
 _REMEMBERED = 500_000
 #: One odd factor for each place of a window; a window's hash is the sum of its codes times these.
 _FACTORS = np.cumprod(np.full(WINDOW, 0x9E3779B97F4A7C15, np.uint64))
 #: Windows of a text that are hashed at once, which bounds the memory a long text takes.
-_STRETCH = 1 << 14
+_STRETCH = 1 << 13
+#: Hashes that the first look tells apart.
+_FIRST_LOOK = 1 << 18
 
 Window = tuple[int, int, int, list[str], list[bool]]
 
 
 class Templates(dict):
-    """Maps a word to its template code, a placeholder below 4 or a hash, and to what else is known of it."""
+    """Maps a word to its template code, a placeholder below 4 or a hash of 60 bits; the four bits above tell what else is known of it."""
 
-    def __missing__(self, word: bytes) -> tuple[int, int]:
+    def __missing__(self, word: bytes) -> int:
+        if word.isalpha() and word.islower() and word not in _PLACEHOLDERS:
+            known = self[word] = xxhash.xxh64_intdigest(word) & _CODE | 4 | (_FUNCTION << 60 if word in FUNCTION_WORDS else 0)
+            return known
         core = word.strip(_EDGES).decode("utf-8", "replace")
         lower = core.lower().encode()
-        if _NUMBER.fullmatch(lower):
+        if lower in NUMBER_WORDS or _NUMBER.fullmatch(lower):
             code = _NUMBER_CODE
         elif lower in UNITS and len(lower) > 1:
             code = _UNIT_CODE
         else:
-            code = xxhash.xxh64_intdigest(lower or word) | 4
+            code = xxhash.xxh64_intdigest(lower or word) & _CODE | 4
         marks = _ENDS * word.endswith(_SENTENCE_END) | _FUNCTION * (lower in FUNCTION_WORDS)
         if core[:1].isupper() and len(core) > 1:
             marks |= _CAPITAL | _SHOUTED * core.isupper()
-        self[word] = known = (code, marks)
+        known = self[word] = marks << 60 | code
         return known
 
     def read(self, text: bytes) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
@@ -87,11 +98,11 @@ class Templates(dict):
         if len(self) > _REMEMBERED:
             self.clear()
         words = text.split()
-        known = np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.uint64, 2 * len(words)).reshape(-1, 2)
-        marks = known[:, 1].astype(np.uint8)
+        known = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        marks = (known >> np.uint64(60)).astype(np.uint8)
         begins = np.ones(len(words), bool)
         begins[1:] = marks[:-1] & _ENDS > 0
-        return words, known[:, 0], marks, begins
+        return words, known & np.uint64(_CODE), marks, begins
 
 
 def _value(word: bytes) -> str:
@@ -130,12 +141,28 @@ def _held_windows(screen: np.ndarray, arrangements: list[int]) -> Callable[[], C
     with a single plain word would match too much that way: its names must be
     capitalised.
     """
-    named = np.array([[a >> k & 1 for k in range(WINDOW)] for a in arrangements], np.uint64).reshape(-1, WINDOW)
+    # One byte for each of a hash's lowest bits, small enough for a core's cache, spares most looks at the bitmap.
+    first = np.unpackbits(screen, bitorder="little").reshape(-1, _FIRST_LOOK).any(0)
+    named = np.array([[a >> k & 1 for k in range(WINDOW)] for a in arrangements], bool).reshape(-1, WINDOW)
+    # Each arrangement's hashes follow from those with one name less.
+    steps = sorted({a & ((1 << k) - 1) for a in arrangements for k in range(1, WINDOW + 1)} - {0})
+    row_of = {0: 0} | {names: row for row, names in enumerate(steps, 1)}
+    used = np.array([row_of[a] for a in arrangements], np.int64)
 
     def passes(hashes: np.ndarray) -> np.ndarray:
         bit = hashes & np.uint64(SCREEN_BITS - 1)
         return (screen[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
+    def hashes_of(places: np.ndarray) -> np.ndarray:
+        """Hashes of all windows, a row for each arrangement."""
+        changes = (np.uint64(_NAME_CODE) - places) * _FACTORS[:, None]
+        hashes = np.empty((len(row_of), places.shape[1]), np.uint64)
+        np.sum(places * _FACTORS[:, None], 0, out=hashes[0])
+        for row, names in enumerate(steps, 1):
+            last = names.bit_length() - 1
+            np.add(hashes[row_of[names ^ 1 << last]], changes[last], out=hashes[row])
+        return hashes if len(used) == len(hashes) else hashes[used]
+
     def start() -> Callable[[bytes], Iterator[Window]]:
         templates = Templates()
 
@@ -147,15 +174,15 @@ def _held_windows(screen: np.ndarray, arrangements: list[int]) -> Callable[[], C
             for begin in range(0, len(words) - WINDOW + 1, _STRETCH):
                 part = codes[begin : begin + _STRETCH + WINDOW - 1]
                 count = len(part) - WINDOW + 1
-                places = np.stack([part[k : k + count] for k in range(WINDOW)])
-                changes = (np.uint64(_NAME_CODE) - places) * _FACTORS[:, None]
-                hashes = (places * _FACTORS[:, None]).sum(0) + named @ changes
-                which, at = np.nonzero(passes(hashes))
-                found = hashes[which, at]
-                again = passes(found >> np.uint64(SCREEN_SHIFT))
-                which, at, found = which[again], at[again] + begin, found[again]
+                hashes = hashes_of(np.stack([part[k : k + count] for k in range(WINDOW)]))
+                maybe = np.flatnonzero(first.take((hashes & np.uint64(_FIRST_LOOK - 1)).view(np.int64)))
+                found = hashes.reshape(-1)[maybe]
+                sure = passes(found)
+                sure[sure] = passes(found[sure] >> np.uint64(SCREEN_SHIFT))
+                found, (which, at) = found[sure], np.divmod(maybe[sure], count)
+                at += begin
                 inside = at[:, None] + np.arange(WINDOW)
-                name = named[which] > 0
+                name = named[which]
                 plain = ((codes[inside] > 3) & ~name).sum(1)
                 usable = ~(name & nameless[inside]).any(1) & (plain > 0)
                 usable &= (plain > 1) | ~(name & ~capital[inside]).any(1)

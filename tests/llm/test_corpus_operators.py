@@ -180,6 +180,14 @@ def test_changed_numbers_and_names_are_still_found_unless_inconsistent(spark):
     assert {r["doc_id"] for r in decontamination.without_questions(docs, items).collect()} == {3, 4, 5, 6}
 
 
+def test_written_numbers_are_numbers(spark):
+    question = "A farmer had two goats and bought three more goats. How many goats does the farmer have?"
+    texts = [question.replace("two", "nine").replace("three", "12"), question.replace("two", "brown").replace("three", "some")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_questions(docs, spark.createDataFrame([(1, question)], "item_id long, text string"))
+    assert [(r["doc_id"], r["found"]) for r in found.collect()] == [(0, 1.0)]
+
+
 def test_changed_names_are_found_at_sentence_starts_and_in_any_case(spark):
     question = "Alice has 5 apples. Alice buys 3 more. Alice gives 2 to Tom. How many apples does Alice have left?"
     opening = "Alice picked 5 ripe apples near the river. Later she sold 3 baskets of them at the old market in town."
