@@ -30,6 +30,7 @@ DEDUPED_COLUMNS = [
     "percent_viewed",
     "ip",
     "country",
+    "conversion_type",
     "source_file",
 ]
 
