@@ -49,14 +49,15 @@ def rank(nodes: DataFrame, moves: DataFrame, follow: float = 0.85, error: float
     """
     total = moves.groupBy("origin").agg(F.sum("n").alias("total"))
     shares = store(moves.join(total, "origin").select("origin", "target", (follow * F.col("n") / F.col("total")).alias("share")), "moves")
-    start = store(nodes.select("node", F.lit(1.0 - follow).alias("score")), "nodes")
-    scores, left = start, follow**_STEPS
+    anywhere = store(nodes.select("node", F.lit(1.0 - follow).alias("score")), "nodes")
+    # Scores of 1 have the right sum from the start, except for nodes without moves.
+    scores, left = anywhere.withColumn("score", F.lit(1.0)), follow**_STEPS
     while True:
         before = scores
         for _ in range(_STEPS):
             arriving = shares.join(scores, shares["origin"] == scores["node"])
             arriving = arriving.select(F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score"))
-            scores = arriving.unionByName(start).groupBy("node").agg(F.sum("score").alias("score"))
+            scores = arriving.unionByName(anywhere).groupBy("node").agg(F.sum("score").alias("score"))
         scores = store(scores, "scores")
         change = F.sum(F.abs(F.col("score") - F.col("old"))).alias("change")
         moved = scores.join(before.withColumnRenamed("score", "old"), "node").agg(change, F.sum("score").alias("sum")).first()
