@@ -7,7 +7,9 @@ right proportion. A source's slots are ranked, and its documents, shuffled and
 laid end to end, are cut into as many blocks of equal token count as it has
 slots. A source that is used more than once simply starts again, until its
 blocks are full. A document is taken each time its first word falls into a
-block, and comes at the place of that block's slot in the mix.
+block, and comes at the place of that block's slot in the mix. Documents are
+taken whole: the one at which a source reaches its target is taken if that
+brings the source nearer to it.
 """
 
 from __future__ import annotations
@@ -24,9 +26,6 @@ SLOT_BITS = 16
 #: Words in one bucket of a source's shuffled documents, which are laid end to end bucket by bucket.
 BUCKET_WORDS = 2_000_000
 
-#: Where a word begins after white space.
-_WORD_START = r"(?<=[ \t-\r])(?=[^ \t-\r])"
-
 
 def words_in(text: Column) -> Column:
     """Number of words between ASCII white space; null texts have none."""
@@ -91,11 +90,9 @@ def lay_out(docs: DataFrame, seed: int = 11, bucket_words: int = BUCKET_WORDS, *
 
     `docs` has `text` and `source`; null is a source of its own. Adds `mix_size`
     (words of the text), `mix_source_size`, `mix_target`, `mix_taken` (words taken,
-    repeats counted), `mix_parts` (words taken in each pass over the source, from
-    the text's beginning: all of them, except where the target is reached),
-    `mix_places` (where each pass puts the text in the mix: the slot, and as its
-    fraction the place inside the slot; null if not taken) and `mix_slot` (the
-    first pass's slot). `law` is passed on to `source_targets`. The order of
+    repeats counted), `mix_places` (where each pass over the source puts the text in
+    the mix: the slot, and as its fraction the place inside the slot; null if not
+    taken) and `mix_slot` (the first pass's slot). `law` is passed on to `source_targets`. The order of
     documents follows a seeded hash of all columns, so reruns agree. Input columns
     that begin with `mix_` are dropped. An empty table gives an empty result.
     """
@@ -134,30 +131,25 @@ def _laid_out(docs: DataFrame, seed: int = 11, bucket_words: int = BUCKET_WORDS,
     )
     # The schedule has 2 ** SLOT_BITS rows, and one more for each source too small for a slot of its own.
     slots = F.broadcast(slots.toDF("mix_slot_source", "mix_slot_rank", "mix_found"))
-    target, parts, places = F.round("mix_target").cast("long"), [], []
+    target, places = F.round("mix_target").cast("long"), []
     for turn in range(int(total["passes"] or 1)):
         begin = F.col("mix_begin") + F.col("mix_offset") + turn * F.col("mix_source_size")
         block = F.when(F.col("mix_size") > 0, F.try_divide(begin, target) * F.col("mix_blocks"))
-        part, place = f"mix_part_{turn}", f"mix_place_{turn}"
+        place = f"mix_place_{turn}"
         # A pass beyond the source's last block finds no slot.
         laid = laid.join(
             slots, F.col("source").eqNullSafe(F.col("mix_slot_source")) & (F.floor(block) == F.col("mix_slot_rank")), "left"
         )
-        laid = laid.withColumns(
-            {
-                part: F.when(F.col("mix_found").isNotNull(), F.least("mix_size", target - begin)).otherwise(F.lit(0)).cast("long"),
-                place: F.col("mix_found") + (block - F.floor(block)),
-            }
-        ).drop("mix_slot_source", "mix_slot_rank", "mix_found")
-        parts.append(F.col(part))
+        nearer = 2 * (target - begin) >= F.col("mix_size")
+        laid = laid.withColumn(place, F.when(nearer, F.col("mix_found") + (block - F.floor(block))))
+        laid = laid.drop("mix_slot_source", "mix_slot_rank", "mix_found")
         places.append(F.col(place))
     placed = laid.select(
         *docs.columns,
         "mix_size",
         "mix_source_size",
         "mix_target",
-        reduce(Column.__add__, parts).alias("mix_taken"),
-        F.array(*parts).alias("mix_parts"),
+        (F.col("mix_size") * reduce(Column.__add__, (place.isNotNull().cast("long") for place in places))).alias("mix_taken"),
         F.array(*places).alias("mix_places"),
         F.floor(places[0]).alias("mix_slot"),
     )
@@ -167,22 +159,13 @@ def _laid_out(docs: DataFrame, seed: int = 11, bucket_words: int = BUCKET_WORDS,
 def mixed_documents(docs: DataFrame, **law) -> DataFrame:
     """The mix itself, with the columns of `docs`: one row for each time a document is taken, in the schedule's order.
 
-    A document that is taken in part keeps its beginning as it is written, up to the last word taken.
     Documents without words are never taken.
     """
     laid, buckets = _laid_out(docs, **law)
-    copies = laid.withColumn("mix_copy", F.explode(F.arrays_zip("mix_parts", "mix_places"))).where("mix_copy.mix_parts > 0")
-    taken = copies.withColumns({"mix_part": F.col("mix_copy.mix_parts"), "mix_place": F.col("mix_copy.mix_places")})
-    # White space before the first word is a piece of its own.
-    pieces = F.col("mix_part").cast("int") + F.regexp_like("text", F.lit(r"\A[ \t-\r]")).cast("int")
-    begun = F.array_join(F.slice(F.split("text", _WORD_START), 1, pieces), "")
-    cut = F.regexp_replace(begun, r"(?<![ \t-\r])[ \t-\r]+\z", "")
-    text = F.when(F.col("mix_part") < F.col("mix_size"), cut).otherwise(F.col("text"))
+    taken = laid.withColumn("mix_place", F.explode("mix_places")).where("mix_place is not null")
     # Slots hold equally many words, so equal stretches of the schedule make even partitions.
     stretch = F.floor(F.col("mix_place") / (1 << SLOT_BITS) * buckets).cast("int")
-    mixed = taken.withColumn("text", text).repartitionById(buckets, stretch).sortWithinPartitions("mix_place")
-    if "n_chars" in docs.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    mixed = taken.repartitionById(buckets, stretch).sortWithinPartitions("mix_place")
     return mixed.select(*(c for c in docs.columns if not c.startswith("mix_")))
 
 

@@ -118,14 +118,16 @@ def test_written_shards_keep_their_order(spark, docs, scratch):
 
 def test_mix_meets_the_targets(docs):
     rows = mixing.lay_out(docs).collect()
-    sizes, taken = Counter(), Counter()
+    sizes, taken, largest = Counter(), Counter(), Counter()
     for r in rows:
         assert r["mix_taken"] <= 2 * r["mix_size"]
         sizes[r["source"]] += r["mix_size"]
         taken[r["source"]] += r["mix_taken"]
+        largest[r["source"]] = max(largest[r["source"]], r["mix_size"])
     want = brute.targets(sizes)
     assert {r["source"]: r["mix_target"] for r in rows} == pytest.approx(want)
-    assert taken == pytest.approx(want, abs=1)
+    # Texts are taken whole, so the last one may miss the target by half its length.
+    assert all(abs(taken[source] - target) <= largest[source] / 2 + 1 for source, target in want.items())
     mixed = mixing.mixed_documents(docs)
     words = mixed.agg(F.sum(mixing.words_in(F.col("text")))).first()[0]
     assert words == sum(taken.values()) and mixed.columns == [c for c in docs.columns if c != "mix_size"]
@@ -144,8 +146,8 @@ def test_mixed_documents_follow_the_schedule_in_every_pass(spark):
     rows = [(i, f"{'abc'[i % 3]} {i} " + "w " * (i % 7), "abc"[i % 3]) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     laid = mixing.lay_out(docs, bucket_words=3000).collect()
-    assert any(len([p for p in r["mix_parts"] if p]) == 2 for r in laid)
-    copies = [(place, r["doc_id"]) for r in laid for part, place in zip(r["mix_parts"], r["mix_places"], strict=True) if part]
+    assert any(None not in r["mix_places"] for r in laid)
+    copies = [(place, r["doc_id"]) for r in laid for place in r["mix_places"] if place is not None]
     assert len({place for place, _ in copies}) == len(copies)
     mixed = mixing.mixed_documents(docs, bucket_words=3000).collect()
     assert [r["doc_id"] for r in mixed] == [doc_id for _, doc_id in sorted(copies)]
@@ -159,13 +161,11 @@ def test_mixed_documents_follow_the_schedule_in_every_pass(spark):
             assert words[source] / sum(words.values()) == pytest.approx(target / sum(targets.values()), abs=0.03)
 
 
-def test_a_text_taken_in_part_keeps_its_white_space(spark):
-    texts = {i: "\n  " * (i % 2) + f"title {i}\n\n" + "two  words\tand\nmore " * 9 for i in range(8)}
-    docs = spark.createDataFrame([(i, t, "ab"[i // 5]) for i, t in texts.items()], "doc_id long, text string, source string")
+def test_mixed_texts_are_whole(spark):
+    rows = [(i, "\n  " * (i % 2) + f"title {i}\n\n" + "two  words\tand\nmore " * (3 * i), "ab"[i // 5]) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     for seed in range(3):
-        rows = mixing.mixed_documents(docs, seed=seed).collect()
-        assert all(texts[r["doc_id"]].startswith(r["text"]) for r in rows)
-        assert any(r["text"] != texts[r["doc_id"]] for r in rows)
+        assert {tuple(r) for r in mixing.mixed_documents(docs, seed=seed).collect()} <= set(rows)
 
 
 def test_changed_numbers_and_names_are_still_found_unless_inconsistent(spark):
