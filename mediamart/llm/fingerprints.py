@@ -152,7 +152,8 @@ def compare(a: list[str], b: list[str]) -> np.ndarray:
 
     Equal fingerprints are alike by 1. Otherwise it is the share of bins with the
     same smallest name among those that either text fills, estimating the share
-    of common phrases.
+    of common phrases. Each distinct phrase counts once: a text that repeats a few
+    words has few, and is little like a copy that gains other words.
     """
     left, right = (np.frombuffer(bytes.fromhex("".join(side)), np.uint8).reshape(len(side), -1) for side in (a, b))
     same = (left == right).all(1)
