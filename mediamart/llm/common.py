@@ -45,9 +45,10 @@ def map_texts(
 
     `start` runs once per task and returns the function that turns UTF-8 bytes
     into one value per output column. A null text reads as an empty one. All
-    other columns of `df` pass through untouched, one Arrow batch at a time.
+    other columns of `df` pass through untouched, one Arrow batch at a time; one
+    that has the name of an output is replaced by it.
     """
-    kept = [c for c in df.columns if c != text]
+    kept = [c for c in df.columns if c != text and c not in outputs]
     fields = [df.schema[c] for c in kept] + [StructField(c, _type_of(t)) for c, t in outputs.items()]
     schema = StructType(fields)
     types = to_arrow_schema(schema)

@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from mediamart.llm.common import table, text_key
 from mediamart.sources.sinks import store
@@ -181,12 +182,15 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     `n_words` and `n_removed`. Windows are compared by 64-bit hashes, on the
     texts as given.
 
-    Null texts have no words. Null ids count as the largest. Repeated rows get
+    Null texts have no words. Ids are integers or texts, which are compared byte by byte; null ids count as the largest. Repeated rows get
     the same result each; of different texts with one id, the order follows a
     hash of the text. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", "text", text_key().alias("text_key"))
-    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
+    if docs.schema["doc_id"].dataType == StringType():
+        rank = F.coalesce(F.concat(F.lit("0"), "doc_id"), F.lit("1"))
+    else:
+        rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST))
     # Numbers the distinct texts in the order of their first ids.
     texts = docs.groupBy("text_key").agg(F.min(rank).alias("first_id"))
     texts = texts.repartitionByRange("first_id", "text_key").sortWithinPartitions("first_id", "text_key")

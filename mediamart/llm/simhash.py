@@ -202,9 +202,10 @@ def one_per_group(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFra
     """`docs` with only the first document of every near-duplicate group, all columns unchanged."""
     first = near_duplicates(docs, shingle, radius).select("first_row.*").distinct()
     keys = first.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    kept = docs.withColumn("_text_key", text_key())
-    kept = kept.join(keys, kept["doc_id"].eqNullSafe(keys["_id"]) & (kept["_text_key"] == keys["_key"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text_key"]).select(*docs.columns)
+    own_key = "_".join(["_text_key", *docs.columns])
+    kept = docs.withColumn(own_key, text_key())
+    kept = kept.join(keys, kept["doc_id"].eqNullSafe(keys["_id"]) & (kept[own_key] == keys["_key"]), "left_semi")
+    return kept.dropDuplicates(["doc_id", own_key]).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

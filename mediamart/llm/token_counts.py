@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,11 @@ from mediamart.llm.common import map_texts, table
 WORD_START = "▁"
 #: Trie nodes and words a task keeps before it starts afresh.
 MAX_NODES = 800_000
+#: Bytes of a text that are split into words at a time.
+PART_BYTES = 1 << 18
+#: Words with more bytes share no prefix worth keeping, and are scored outside the trie.
+LONG_WORD = 1 << 14
+_SPACE = re.compile(rb"\s")
 
 
 class WordTrie(dict):
@@ -41,6 +47,8 @@ class WordTrie(dict):
 
     def __missing__(self, word: bytes) -> int:
         text = WORD_START + word.decode("utf-8", "replace")
+        if len(word) > LONG_WORD:
+            return self._count_once(text)
         path = [0]
         for end, letter in enumerate(text, 1):
             step = path[-1] << 21 | ord(letter)
@@ -67,11 +75,31 @@ class WordTrie(dict):
         self.best.append(best)
         self.tokens.append(tokens)
 
+    def _count_once(self, text: str) -> int:
+        """Tokens of a long word, keeping only the prefix scores that a further piece can reach."""
+        self.clear_trie()
+        path = [0]
+        for end in range(1, len(text) + 1):
+            if len(path) > LONG_WORD + self.longest:
+                self.best, self.tokens = self.best[-self.longest :], self.tokens[-self.longest :]
+                path = list(range(len(self.best)))
+            self._score(text[max(0, end - self.longest) : end], path)
+            path.append(len(path))
+        count = self.tokens[-1]
+        self.clear_trie()
+        return count
+
     def count(self, text: bytes) -> int:
-        """Tokens of a whole text."""
-        if len(self.best) + len(self) > MAX_NODES:
-            self.clear_trie()
-        return sum(map(self.__getitem__, text.split()))
+        """Tokens of a whole text, which is split into words part by part."""
+        total = at = 0
+        while at < len(text):
+            if len(self.best) + len(self) > MAX_NODES:
+                self.clear_trie()
+            space = _SPACE.search(text, at + PART_BYTES)
+            end = space.start() if space else len(text)
+            total += sum(map(self.__getitem__, text[at:end].split()))
+            at = end
+        return total
 
 
 def vocabulary(model_file: str) -> tuple[dict[str, float], float]:
@@ -97,7 +125,7 @@ def count_tokens(docs: DataFrame, scores: dict[str, float], byte_score: float) -
 
     Words are split at ASCII white space and scored each on their own. Null,
     empty and blank texts have no tokens. Repeated rows each get their own
-    result, and an empty table gives an empty one.
+    result, and an empty table gives an empty one. An input column `n_tokens` is replaced.
     """
     longest = max(map(len, scores), default=1)
 

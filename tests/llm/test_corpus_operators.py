@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -236,6 +237,34 @@ def test_token_counts_equal_the_best_of_all_splits(spark):
     assert got == want | {-1: 0, -2: 0, -3: 2 * want[words.index("ab")] + want[words.index("abc")]}
 
 
+def test_long_texts_and_words_are_counted_in_bounded_memory(monkeypatch):
+    scores = {piece: -1.0 - 0.3 * i for i, piece in enumerate(["a", "b", "ab", "ba", "bab", "▁a", "▁b", "▁"])}
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abc", k=rng.choice((3, 9, 400)))).encode() for _ in range(600)]
+    text = b" \n".join(words)
+    want = token_counts.WordTrie(scores, 3, -9.0).count(text)
+    for name, value in {"MAX_NODES": 5_000, "PART_BYTES": 1_000, "LONG_WORD": 50}.items():
+        monkeypatch.setattr(token_counts, name, value)
+        trie = token_counts.WordTrie(scores, 3, -9.0)
+        assert trie.count(text) == want
+    assert len(trie.best) <= 5_000 + 1_000 + 400
+
+
+def test_clashing_columns_and_text_ids(spark):
+    rows = [("b", "one two " * 12, "x", "y", "z"), ("a", "one two " * 12, "x", "y", "z"), (None, "three " * 3, "x", "y", "z")]
+    docs = spark.createDataFrame(rows, "doc_id string, text string, score string, n_tokens string, _text_key string")
+    counted = token_counts.count_tokens(docs, {"▁one": -1.0, "▁two": -1.0}, -9.0)
+    assert sorted(counted.columns) == sorted(c for c in docs.columns if c != "text")
+    assert {r["doc_id"]: r["n_tokens"] for r in counted.collect()}["a"] == 24
+    labels = spark.createDataFrame([("a", 1, 0), ("b", 0, 1)], "doc_id string, quality int, toxic int")
+    scored = quality_cnn.score_quality(docs, quality_cnn.fit_quality(docs, labels))
+    assert dict(scored.dtypes)["score"] == "double" and len(set(scored.columns)) == len(scored.columns)
+    assert sorted(map(tuple, simhash.one_per_group(docs).collect()), key=str) == sorted(rows[1:], key=str)
+    left = {r["doc_id"]: r["n_removed"] for r in repeated_passages.remove_repeats(docs).collect()}
+    plain = brute.without_repeats([({"a": 1, "b": 2}.get(doc_id, 3), text) for doc_id, text, *_ in rows])
+    assert left == {"a": plain[1][1], "b": plain[2][1], None: plain[3][1]}
+
+
 def test_classifiers_on_held_out_labels(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     labels = {r["doc_id"]: r for r in spark.read.parquet(f"{root}/labels.parquet").collect()}
@@ -275,6 +304,27 @@ def test_main_text_drops_marked_and_shared_lines(spark):
     assert got[20] == "no url" and got[21] == "" and got[22] == ""
 
 
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    # Made-up pages of about a megabyte each, broken in ways that invite searching to the end again and again.
+    broken = {
+        "<a href='x' ": 80_000, '<a title="': 100_000, "<![CDATA[ <b>": 80_000, "<div>": 200_000, "<div><p>x</b></i></section>": 40_000,
+        "<script": 140_000, "<a '\"": 200_001, "</p ": 250_000, "<!-": 300_000,
+    }
+    begin = time.process_time()
+    for part, times in broken.items():
+        main_text.lines_of(part * times)
+    main_text.shared_lines([1] * 250_000, [1] * 240_000)
+    assert time.process_time() - begin < 1.5 * (len(broken) + 1)
+
+
+def test_what_never_ends_is_text_or_a_comment():
+    pages = {
+        "<p>a < b <c": "a < b <c", "<p class=\"x>one<p>two": "one two", "<p>a<!-- b <p>c": "a", "a<![CDATA[ x <b>y]]>z": "az",
+        "a<![CDATA[ x <b>y": "ay", "<p title='a > b'>c</p>": "c", "<nav>menu</nav><main>own</main>": "menu own",
+    }
+    assert {page: " ".join(line for line, _ in main_text.lines_of(page)) for page in pages} == pages
+
+
 def test_pages_are_compared_across_the_tasks_that_sort_them(spark):
     rows = [(i, f"http://h.example/{i // 30}/{i:03}", f"<p>Menu {i // 2}<p>Own {i}<p>Foot {(i + 1) // 2}") for i in range(90)]
     pages = spark.createDataFrame([*rows, rows[40]], "page_id long, url string, html string")
