@@ -4,10 +4,10 @@ A page is cut into lines, one for each block of text. Each page is then paired
 with the pages next to it when its host's URLs are sorted by path, since those
 most likely come from the same template. The lines of a pair are aligned by
 their longest common subsequence; what they share is the template's text and
-goes. Markup overrules the comparison both ways: text that the page itself
-marks as navigation, notice, advert, form or comment goes although it differs
-from page to page, and text inside the page's article stays although a copy of
-the article is published next to it.
+goes, and what only the page itself has stays, such as a headline above its
+article. Two kinds of text are not up to the comparison: what the page marks as
+navigation, notice, advert, form or comment goes although it differs from page
+to page, and an article stays whole although its neighbour quotes or copies it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from mediamart.llm.common import map_texts, table
 from mediamart.sources.sinks import store
@@ -211,37 +211,40 @@ def _outline(html: bytes) -> tuple[list[int], list[int]]:
     return hashes, [mark for _, mark in lines]
 
 
-def _remaining(html: bytes, shared: set[int]) -> str:
-    """The article's lines, or without an article the unmarked lines that are not shared."""
+def _remaining(html: bytes, shared: list[int] | None) -> str:
+    """The article's lines and the unmarked lines that are not `shared`.
+
+    A page that was compared with none (`shared` is None) goes by its article, if it has one.
+    """
     lines = lines_of(html.decode("utf-8", "replace"))
-    kept = [line for line, mark in lines if mark == INSIDE]
-    if not kept:
-        kept = [line for at, (line, mark) in enumerate(lines) if mark == OPEN and at not in shared]
-    return " ".join(kept)
+    if shared is None and any(mark == INSIDE for _, mark in lines):
+        return " ".join(line for line, mark in lines if mark == INSIDE)
+    template = set(shared or ())
+    return " ".join(line for at, (line, mark) in enumerate(lines) if mark == INSIDE or (mark == OPEN and at not in template))
 
 
 def _shared_with(page: dict, other: dict) -> Iterator[dict]:
-    """The open lines of `page` that `other` has too, unless markup settles the page or the two are copies."""
-    if INSIDE not in page["marks"] and page["hashes"] != other["hashes"]:
-        shared = [i for i in shared_lines(page["hashes"], other["hashes"]) if page["marks"][i] == OPEN]
-        if shared:
-            yield {"page_id": page["page_id"], "page_key": page["page_key"], "shared": shared}
+    """The open lines of `page` that `other` has too, perhaps none; nothing for a page without open lines."""
+    shared = shared_lines(page["hashes"], other["hashes"])
+    if OPEN in page["marks"]:
+        shared = [i for i in shared if page["marks"][i] == OPEN]
+        yield {c: page[c] for c in ("host", "outline")} | {"shared": shared, "near": page["folder"] == other["folder"]}
 
 
 def _compare_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each page with the one before it where both have the same folder and `stretch`.
+    """Compare each page with the one before it where both have the same host and `stretch`.
 
     The first and the last page are passed on with the number of the gap
     beside them in place of their stretch, for a comparison across the gap.
     """
     previous = schema = None
     for batch in batches:
-        schema = batch.schema.append(pa.field("shared", pa.list_(pa.int32())))
+        schema = batch.schema.append(pa.field("shared", pa.list_(pa.int32()))).append(pa.field("near", pa.bool_()))
         rows = []
         for page in batch.to_pylist():
             if previous is None:
                 rows.append(page | {"stretch": page["stretch"] - 1})
-            elif all(page[c] == previous[c] for c in ("stretch", "host", "folder")):
+            elif all(page[c] == previous[c] for c in ("stretch", "host")):
                 rows += [*_shared_with(previous, page), *_shared_with(page, previous)]
             previous = page
         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -250,30 +253,36 @@ def _compare_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _shared_with_neighbours(placed: DataFrame) -> DataFrame:
-    """`page_id`, `page_key` and the positions of the lines that a page shares with its neighbours by path.
+    """`host`, `outline` and the positions of the lines that a page shares with its neighbours by path.
+
+    Neighbours in the page's own folder count; where it has none there, those in the next folders do.
 
-    Pages are sorted over all tasks, so a host of any size is split into even
+    Pages of a host with the same lines count as one, at the first of their
+    paths, so copies never stand between a page and its neighbour. Pages are sorted over all tasks, so a host of any size is split into even
     stretches. Two pages a stretch, its first and its last, are compared in a
     second step. Every stretch but the last holds pages, as Spark takes the
     bounds between stretches from the pages themselves.
     """
-    order = ["host", "folder", "path", "page_id", "page_key"]
-    pages = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
+    first = [F.min(F.struct("folder", "path")).alias("place"), F.first("hashes").alias("hashes"), F.first("marks").alias("marks")]
+    order = ["host", "place", "outline"]
+    pages = placed.groupBy("host", "outline").agg(*first)
+    pages = pages.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("folder", F.col("place.folder")).drop("place")
     pages = pages.withColumn("stretch", F.spark_partition_id())
     columns = [StructField(field.name, field.dataType) for field in pages.schema]
-    schema = StructType([*columns, StructField("shared", ArrayType(IntegerType()))])
+    schema = StructType([*columns, StructField("shared", ArrayType(IntegerType())), StructField("near", BooleanType())])
     compared = store(pages.mapInArrow(_compare_in_order, schema), "page-neighbours")
-    ends = compared.where("shared is null").drop("shared").repartition("stretch").sortWithinPartitions("stretch")
+    ends = compared.where("shared is null").drop("shared", "near").repartition("stretch").sortWithinPartitions("stretch")
     found = compared.unionByName(ends.mapInArrow(_compare_in_order, schema)).where("shared is not null")
-    return found.groupBy("page_id", "page_key").agg(F.flatten(F.collect_list("shared")).alias("shared"))
+    near, every = (F.flatten(F.collect_list(lines)) for lines in (F.when(F.col("near"), F.col("shared")), F.col("shared")))
+    return found.groupBy("host", "outline").agg(F.when(F.bool_or("near"), near).otherwise(every).alias("shared"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """`page_id`, `url` and the main `text` of every row of `pages` (`page_id`, `url`, `html`).
 
-    Pages without a URL, and pages alone in their folder of a host, have no
-    neighbour and go by their markup only. A page that is its neighbour's exact
-    copy says nothing about the template and is not compared with it. Null and
+    Pages without a URL, and pages alone on their host, have no neighbour and go
+    by their markup only. Exact copies say nothing about the template: each is
+    compared with the nearest pages that differ from it. Null and
     empty pages have an empty text. Repeated rows are returned each; an empty
     table gives an empty result.
     """
@@ -290,8 +299,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)).alias("host"),
         F.regexp_extract(path, r"^(.*/)[^/]+/?$", 1).alias("folder"),
         path.alias("path"),
+        F.xxhash64("hashes", "marks").alias("outline"),
     )
-    shared = _shared_with_neighbours(placed.distinct()).toDF("other_id", "other_key", "shared")
+    shared = _shared_with_neighbours(placed).join(placed.select("page_id", "page_key", "host", "outline").distinct(), ["host", "outline"])
+    shared = shared.select(F.col("page_id").alias("other_id"), F.col("page_key").alias("other_key"), "shared")
     found = keyed.join(
         shared, F.col("page_id").eqNullSafe(F.col("other_id")) & (F.col("page_key") == F.col("other_key")), "left"
     )
@@ -299,7 +310,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [
-                _remaining(html.as_py() or b"", set(lines.as_py() or ()))
+                _remaining(html.as_py() or b"", lines.as_py())
                 for html, lines in zip(batch.column(2), batch.column(3), strict=True)
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])

@@ -304,6 +304,18 @@ def test_main_text_drops_marked_and_shared_lines(spark):
     assert got[20] == "no url" and got[21] == "" and got[22] == ""
 
 
+def test_every_page_is_compared_with_the_nearest_that_differs(spark):
+    page = "<body><div>Site name</div>{0}<div>All rights</div></body>"
+    story = "<h2>Headline {0}</h2><article><p>Quoted by all<p>Story {0}</article>"
+    rows = [(i, f"http://h.example/news/{i}", page.format(story.format(i))) for i in range(3)]
+    rows += [(i, f"http://h.example/old/{i}", page.format("<p>Crawled often")) for i in range(3, 7)]
+    rows += [(7, "http://h.example/old/7", page.format("<p>Crawled once")), (8, "http://h.example/alone/8", page.format("<p>Alone"))]
+    rows += [(9, "http://other.example/9", page.format(story.format(9)))]
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    expected = {i: f"Headline {i} Quoted by all Story {i}" for i in range(3)} | dict.fromkeys(range(3, 7), "Crawled often")
+    assert got == expected | {7: "Crawled once", 8: "Alone", 9: "Quoted by all Story 9"}
+
+
 def test_broken_pages_take_time_in_proportion_to_their_length():
     # Made-up pages of about a megabyte each, broken in ways that invite searching to the end again and again.
     broken = {
