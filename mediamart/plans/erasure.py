@@ -14,6 +14,11 @@ def normal_email(email: Column | str) -> Column:
     return F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))
 
 
+def _link(visitor_key: Column) -> Column:
+    """A visitor key as events are linked by it; events without one have links of their own, so they never meet in one task."""
+    return F.concat(F.lit("visitor "), visitor_key)
+
+
 def without_viewers(events: DataFrame, requests: DataFrame) -> DataFrame:
     """Events of everyone but the requested viewers, unchanged.
 
@@ -21,11 +26,13 @@ def without_viewers(events: DataFrame, requests: DataFrame) -> DataFrame:
     visitor key occurs with a requested address on any event. Other addresses of such a key
     request nothing further, and events without a key are linked to none.
     """
-    asked = requests.select(normal_email("email").alias("_email")).distinct()
-    addressed = events.withColumn("_email", normal_email("email"))
-    viewers = addressed.join(asked, "_email", "left_semi").select("visitor_key").distinct()
-    kept = addressed.join(asked, "_email", "left_anti").join(viewers, "visitor_key", "left_anti")
-    return kept.select(*events.columns)
+    asked = requests.select(normal_email("email").alias("_email")).dropna().distinct()
+    addressed = events.where("email is not null").withColumn("_email", normal_email("email"))
+    viewers = addressed.join(asked, "_email", "left_semi").select(_link(F.col("visitor_key")).alias("_link")).dropna().distinct()
+    # Most events have no address, so only the others are looked up by it.
+    kept = addressed.join(asked, "_email", "left_anti").drop("_email").unionByName(events.where("email is null"))
+    linked = kept.withColumn("_link", F.coalesce(_link(F.col("visitor_key")), F.concat(F.lit("event "), "event_key")))
+    return linked.join(viewers, "_link", "left_anti").select(*events.columns)
 
 
 def erase_viewers(
