@@ -10,31 +10,32 @@ from mediamart.operators.feeds import latest_event_copies
 from mediamart.sources.sinks import store
 from mediamart.sources.tables import read_table
 
-#: Steps computed between two stored results.
+#: Steps computed between two looks at how far the scores still move.
 _STEPS = 4
 
 
 def visits(events: DataFrame) -> DataFrame:
-    """`visitor_key`, `media_id`, `previous` video of the visitor and `event_key`, from events that count once each.
+    """`media_id` and the visitor's `previous` video for each event, from events that count once each.
 
     Rows without a visitor, a video or a parsed time are left out. A visitor is
     cut into hours: one window looks back inside the hour, another over one row
-    per hour, so no window holds all rows of a busy visitor.
+    per hour, so no window holds all rows of a busy visitor. Events are dealt to
+    their hours once, for both.
     """
     rows = events.select(
         "visitor_key", "media_id", "event_key", F.unix_micros(iso_instant("received_at")).alias("_at")
     ).where("visitor_key is not null and media_id is not null and _at is not null")
-    rows = store(rows.withColumn("_hour", F.expr(f"_at div {MICROS_PER_HOUR}L")), "visits")
+    rows = rows.withColumn("_hour", F.expr(f"_at div {MICROS_PER_HOUR}L"))
     in_hour = Window.partitionBy("visitor_key", "_hour").orderBy("_at", "event_key")
     hours = Window.partitionBy("visitor_key").orderBy("_hour")
-    last = F.max(F.struct("_at", "event_key", "media_id")).alias("_last")
-    carried = rows.groupBy("visitor_key", "_hour").agg(last)
-    carried = carried.select("visitor_key", "_hour", F.lag("_last.media_id").over(hours).alias("_carried"))
-    return (
-        rows.withColumn("_recent", F.lag("media_id").over(in_hour))
-        .join(carried, ["visitor_key", "_hour"])
-        .select("visitor_key", "media_id", F.coalesce("_recent", "_carried").alias("previous"), "event_key")
+    rows = rows.withColumn("previous", F.lag("media_id").over(in_hour)).withColumn("_next", F.lead("media_id").over(in_hour))
+    rows = store(rows.select("visitor_key", "_hour", "media_id", "previous", F.col("_next").isNull().alias("_last")), "visits")
+    ends = rows.where("previous is null or _last").groupBy("visitor_key", "_hour").agg(
+        F.max(F.when(F.col("previous").isNull(), F.col("media_id"))).alias("media_id"),
+        F.max(F.when(F.col("_last"), F.col("media_id"))).alias("_final"),
     )
+    first = ends.select("media_id", F.lag("_final").over(hours).alias("previous"))
+    return rows.where("previous is not null").select("media_id", "previous").unionByName(first)
 
 
 def rank(nodes: DataFrame, moves: DataFrame, follow: float = 0.85, error: float = 1e-5) -> DataFrame:
@@ -57,8 +58,8 @@ def rank(nodes: DataFrame, moves: DataFrame, follow: float = 0.85, error: float
         for _ in range(_STEPS):
             arriving = shares.join(scores, shares["origin"] == scores["node"])
             arriving = arriving.select(F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("score"))
-            scores = arriving.unionByName(anywhere).groupBy("node").agg(F.sum("score").alias("score"))
-        scores = store(scores, "scores")
+            # Stored scores have a known size, so Spark can bring them to the moves instead of dealing out all moves again.
+            scores = store(arriving.unionByName(anywhere).groupBy("node").agg(F.sum("score").alias("score")), "scores")
         change = F.sum(F.abs(F.col("score") - F.col("old"))).alias("change")
         moved = scores.join(before.withColumnRenamed("score", "old"), "node").agg(change, F.sum("score").alias("sum")).first()
         # No score is below 1 - follow, and half of the error is left for their sum.
@@ -68,10 +69,11 @@ def rank(nodes: DataFrame, moves: DataFrame, follow: float = 0.85, error: float
 
 def next_video_rank(spark: SparkSession, root: str) -> DataFrame:
     """Videos by where viewers who keep watching end up, with the moves into and out of each."""
-    seen = store(visits(latest_event_copies(read_table(spark, root, "play_events"))), "journeys")
-    moves = seen.where("previous != media_id").groupBy(F.col("previous").alias("origin"), F.col("media_id").alias("target"))
-    moves = store(moves.agg(F.count(F.lit(1)).alias("n")), "moves")
-    scores = rank(seen.select(F.col("media_id").alias("node")).distinct(), moves)
+    seen = visits(latest_event_copies(read_table(spark, root, "play_events")))
+    steps = seen.groupBy(F.col("previous").alias("origin"), F.col("media_id").alias("target"))
+    steps = store(steps.agg(F.count(F.lit(1)).alias("n")), "journeys")
+    moves = steps.where("origin != target")
+    scores = rank(steps.select(F.col("target").alias("node")).distinct(), moves)
     ends = moves.select(F.inline(F.array(
         F.struct(F.col("target").alias("node"), F.col("n").alias("arrivals"), F.lit(0).cast("long").alias("departures")),
         F.struct(F.col("origin").alias("node"), F.lit(0).cast("long").alias("arrivals"), F.col("n").alias("departures")),

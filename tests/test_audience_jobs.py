@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -74,3 +75,17 @@ def test_jobs_over_no_rows(spark):
     assert reach.reach(reach.daily_viewers(events), {"reach_7d": 7}).isEmpty()
     moves = spark.createDataFrame([], "origin string, target string, n long")
     assert journeys.rank(spark.createDataFrame([], "node string"), moves).isEmpty()
+
+
+def test_each_event_knows_the_video_before_it(spark):
+    rng = random.Random(4)
+    rows = [(f"v{rng.randrange(4)}", f"m{rng.randrange(5)}", f"e{i:03}", f"2025-06-01T0{rng.randrange(4)}:{rng.randrange(3)}0:00Z") for i in range(120)]
+    rows += [(None, "m1", "x1", "2025-06-01T00:00:00Z"), ("v1", None, "x2", "2025-06-01T00:00:00Z"), ("v1", "m1", "x3", "never")]
+    expected, last = [], {}
+    for visitor, media, _, _ in sorted(rows[:120], key=lambda row: (row[3], row[2])):
+        expected.append((media, last.get(visitor)))
+        last[visitor] = media
+    events = spark.createDataFrame(rows, "visitor_key string, media_id string, event_key string, received_at string")
+    seen = journeys.visits(events)
+    assert seen.columns == ["media_id", "previous"]
+    assert sorted(map(tuple, seen.collect()), key=str) == sorted(expected, key=str)
