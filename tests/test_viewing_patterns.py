@@ -37,6 +37,15 @@ def test_videos_linked_by_one_busy_viewer_only(spark):
     assert all(r["shared_viewers"] == 1 and r["similarity"] == (0.5 if "v1" == r["media_id"] else 1.0) for r in got)
 
 
+def test_pairs_are_counted_where_the_lists_of_their_viewers_meet(spark, capsys):
+    watched = spark.createDataFrame([(1, [9, 7, 4]), (2, [9, 4]), (3, [7]), (4, [9, 8, 7, 4])], "viewer long, videos array<long>")
+    pairs = audiences.linked_videos(watched, top=1, busy_viewer=3)
+    pairs.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    light = {(4, 7): (2, 1), (4, 8): (1, 0), (4, 9): (3, 2), (7, 8): (1, 0), (7, 9): (2, 1)}
+    assert {(r["video"], r["other"]): (r["shared"], r["light"]) for r in pairs.collect()} == light | {(b, a): n for (a, b), n in light.items()}
+
+
 ADDRESSES = [
     "1.2.3.4", "255.255.255.255", "0.0.0.0", "256.1.1.1", "01.2.3.4", "1.2.3", "1.2.3.4.5", " 1.2.3.4", "", "junk", "::", "::1",
     "1::", "2001:DB8::A", "2001:db8:0:0:0:0:0:a", "2001:0db8::000a", "1:2:3:4:5:6:7:8", "1:2:3:4:5:6:7::", "::2:3:4:5:6:7:8",
