@@ -83,6 +83,14 @@ def test_dedupe_keeps_earliest_batch_copy(spark, scratch):
     assert got == want
 
 
+def test_update_logs_shorten_keys_in_no_order(spark, scratch):
+    keys = spark.range(20_000).selectExpr("sha2(cast(id AS string), 256) AS event_key")
+    streams.append_update_log(os.path.join(scratch, "log"))(keys.coalesce(1), 0)
+    files = [os.path.join(scratch, "log", f) for f in os.listdir(os.path.join(scratch, "log")) if f.startswith("part-")]
+    assert sum(map(os.path.getsize, files)) < 20_000 * 64 * 0.7
+    assert streams.read_update_log(spark, os.path.join(scratch, "log"), ["event_key"], "event_key string").count() == 20_000
+
+
 def test_daily_engagement_counts_late_rows(spark, scratch):
     table, ck = os.path.join(scratch, "daily"), os.path.join(scratch, "ck")
     rows = _run_twice(spark, scratch, lambda src: streams.maintain_daily_engagement(spark, src, table, ck))
