@@ -107,6 +107,32 @@ def test_daily_engagement_counts_late_rows(spark, scratch):
     assert got == want
 
 
+def test_stream_state_is_kept_on_disk(spark, scratch):
+    before = {name: spark.conf.get(name, None) for name in streams.STATE_ON_DISK}
+    source = os.path.join(scratch, "raw")
+    streams.land_event_batches(spark.createDataFrame(_waves()[0], PLAY_EVENTS), source)
+    for job in (streams.maintain_daily_engagement, streams.dedupe_events):
+        query = job(spark, source, os.path.join(scratch, job.__name__), os.path.join(scratch, f"ck_{job.__name__}"))
+        (state,) = query.lastProgress["stateOperators"]
+        assert any(name.startswith("rocksdb") for name in state["customMetrics"])
+    assert {name: spark.conf.get(name, None) for name in streams.STATE_ON_DISK} == before
+
+
+def test_streams_begun_with_state_in_memory_resume(spark, scratch, monkeypatch):
+    first, second = _waves()
+    source, table, ck = (os.path.join(scratch, name) for name in ("raw", "daily", "ck"))
+    streams.land_event_batches(spark.createDataFrame(first, PLAY_EVENTS), source)
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "STATE_ON_DISK", {})
+        streams.maintain_daily_engagement(spark, source, table, ck)
+    streams.land_event_batches(spark.createDataFrame(second, PLAY_EVENTS), source)
+    streams.maintain_daily_engagement(spark, source, table, ck)
+    plays = {(r["media_id"], r["visitor_id"], r["date"]): r["play_count"]
+             for r in streams.daily_engagement_table(spark, table).collect()}
+    assert sum(plays.values()) == len(first + second)
+    assert plays["m1", "v1", T0.date()] == 3
+
+
 def _hourly_brute(rows):
     """Files in landing order, each judged by the newest time of earlier files."""
     playable = [r for r in rows if r[1] is not None and r[3] not in (None, "", "junk")]
