@@ -73,6 +73,16 @@ def test_typed_ingest_exactly_once(spark, scratch):
     assert sorted(r["event_key"] for r in got.collect()) == sorted(r[0] for r in rows)
 
 
+def test_typed_table_shortens_keys_that_never_repeat(spark, scratch):
+    table, source = os.path.join(scratch, "typed"), os.path.join(scratch, "raw")
+    keys = spark.range(20_000).selectExpr("sha2(cast(id AS string), 256) AS event_key", f"'{_batch(T0)}' AS source_file")
+    keys.coalesce(1).write.json(source)
+    streams.ingest_typed_events(spark, source, table, os.path.join(scratch, "ck"))
+    files = [os.path.join(table, f) for f in os.listdir(table) if f.startswith("part-")]
+    assert sum(map(os.path.getsize, files)) < 20_000 * 64 * 0.7
+    assert spark.read.parquet(table).select("event_key").distinct().count() == 20_000
+
+
 def test_dedupe_keeps_earliest_batch_copy(spark, scratch):
     table, ck = os.path.join(scratch, "dedupe"), os.path.join(scratch, "ck")
     rows = _run_twice(spark, scratch, lambda src: streams.dedupe_events(spark, src, table, ck))
