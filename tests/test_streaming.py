@@ -173,3 +173,29 @@ def test_hourly_plays_drop_rows_behind_the_watermark(spark, scratch):
     assert got == want
     dropped = streams.late_rows_table(spark, table)
     assert dropped is not None and [r["event_key"] for r in dropped.collect()] == ["e6"]
+
+
+def test_few_late_files_leave_the_events_where_they_lie(spark, capsys):
+    landed = [T0 + dt.timedelta(minutes=i) for i in range(5000)]
+    late = T0 - dt.timedelta(hours=1)
+    rows = [(f"e{i}", "m", late if i == 4000 else t, _batch(t), t) for i, t in enumerate(landed)]
+    batch = spark.createDataFrame(
+        rows, "event_key string, media_id string, received_ts timestamp, source_file string, _batch_ts timestamp"
+    ).selectExpr("*", "date_trunc('hour', received_ts) AS window_start", "window_start + INTERVAL 1 HOUR AS window_end")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        batch = batch.persist()
+        marks = streams.marks_of_late_files(batch, None, 24).persist()
+        assert [r["source_file"] for r in marks.collect()] == [_batch(landed[4000])]
+        timely, behind = streams.split_late_rows(batch, marks)
+        for part in (timely, behind):
+            part.explain()
+            plan = capsys.readouterr().out.split("InMemoryTableScan")[0]
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert timely.count() == 4999
+        assert [r["event_key"] for r in behind.collect()] == ["e4000"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        marks.unpersist()
+        batch.unpersist()
